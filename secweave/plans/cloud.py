@@ -1,0 +1,78 @@
+"""Cloud-posture and tracker plans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from secweave.operators import cloud as ops
+from secweave.operators import tickets as tk
+from secweave.sources import cloud_json
+from secweave.sources.tables import read_table
+from secweave.sources.writers import write_bundle, write_table
+
+
+def cloud_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return ops.cloud_by_region(read_table(spark, base, "cloud_checks"))
+
+
+def cloud_posture_report(spark: SparkSession, base: str) -> DataFrame:
+    return ops.cloud_posture_report(read_table(spark, base, "cloud_checks"))
+
+
+def run_cloud_posture_report(spark: SparkSession, base: str, out: str) -> str:
+    """Raw and consolidated tables side by side, one folder per account (the input file's scope)."""
+    checks = read_table(spark, base, "cloud_checks")
+    return write_bundle(
+        {"raw": checks, "consolidated": ops.cloud_posture_report(checks)},
+        out,
+        partition_by={"raw": ["account"], "consolidated": ["account"]},
+    )
+
+
+def cloud_rule_summary(spark: SparkSession, base: str) -> DataFrame:
+    return ops.cloud_rule_summary(read_table(spark, base, "cloud_checks"))
+
+
+def comparison_report_items(spark: SparkSession, base: str) -> DataFrame:
+    return ops.comparison_report_items(read_table(spark, base, "cloud_checks"))
+
+
+def read_cloud_findings(spark: SparkSession, base: str) -> DataFrame:
+    return cloud_json.read_cloud_findings(read_table(spark, base, "cloud_reports"))
+
+
+def outline_items(spark: SparkSession, base: str) -> DataFrame:
+    return ops.outline_items(read_cloud_findings(spark, base))
+
+
+def ticket_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return ops.ticket_payloads(read_cloud_findings(spark, base))
+
+
+def open_tickets(spark: SparkSession, base: str) -> DataFrame:
+    return tk.open_tickets(read_table(spark, base, "tickets"))
+
+
+def ticket_updates(spark: SparkSession, base: str) -> DataFrame:
+    return tk.ticket_updates(ticket_payloads(spark, base), open_tickets(spark, base))
+
+
+def ticket_creations(spark: SparkSession, base: str) -> DataFrame:
+    return tk.ticket_creations(ticket_payloads(spark, base), open_tickets(spark, base))
+
+
+def ticket_plan(spark: SparkSession, base: str) -> DataFrame:
+    return tk.ticket_plan(ticket_payloads(spark, base), open_tickets(spark, base))
+
+
+def run_ticket_plan(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the action list and return the number of creates and updates."""
+    actions = ticket_plan(spark, base)
+    write_table(actions, out, "parquet")
+    written = spark.read.parquet(out)
+    return written.groupBy("action").agg(F.count(F.lit(1)).alias("actions"))
+
+
+def resolve_hosts(spark: SparkSession, base: str) -> DataFrame:
+    return tk.resolve_hosts(read_table(spark, base, "host_inventory"), read_table(spark, base, "dns_records"))

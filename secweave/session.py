@@ -55,3 +55,13 @@ def local_session(app: str = "secweave", cores: int = 8, partitions: int = 8) ->
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Write a DataFrame to the checkpoint folder and continue from the written copy.
+
+    Used after the Python parse of documents, so that several outputs share one parse
+    and a lost executor re-reads the written table instead of re-parsing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

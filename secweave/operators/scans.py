@@ -80,7 +80,6 @@ def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False) -> DataFr
         F.max("cvss3_base_score").alias("_max"),
         F.array_sort(F.collect_list(piece)).alias("_pieces"),
         F.collect_set(F.struct("family", "description", "solution", "see_also")).alias("_variants"),
-        F.count_distinct("ip_address").alias("host_count"),
     ]
     if with_test_ids:
         aggs.append(F.array_sort(F.collect_set(F.col("plugin_id").cast("string"))).alias("_ids"))
@@ -95,7 +94,8 @@ def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False) -> DataFr
             F.array_join(F.array_distinct(F.transform("_pieces", lambda e: e["ip"])), ", ").alias("ips"),
             F.array_join(F.array_distinct(F.transform("_pieces", lambda e: e["ep"])), ", ").alias("endpoints"),
             F.array_join(F.transform("_pieces", lambda e: e["ev"]), "\n\n").alias("evidence"),
-            "host_count",
+            F.size(F.array_compact(F.array_distinct(F.transform("_pieces", lambda e: e["ip"])))).cast("long")
+            .alias("host_count"),
             *([F.array_join("_ids", "\n").alias("test_ids")] if with_test_ids else []),
         )
         .select("*", "_v.*")

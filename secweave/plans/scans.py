@@ -38,6 +38,10 @@ def run_recurring_scan_report(spark: SparkSession, base: str, out: str) -> str:
     return write_bundle({"raw": rows, "merged": ops.recurring_scan_report(rows)}, out)
 
 
+def finding_trend(spark: SparkSession, base: str) -> DataFrame:
+    return ops.finding_trend(scan_rows(spark, base))
+
+
 def merge_by_name(spark: SparkSession, base: str) -> DataFrame:
     return ops.merge_by_name(ops.dedup_rows_with_family(scan_rows(spark, base)))
 

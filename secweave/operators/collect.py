@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from secweave.session import checkpoint_dir
@@ -36,13 +36,15 @@ def first_seen_lists(
     values: Mapping[str, Column],
     order: Column,
     sep: str = ", ",
+    counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per key, each value column's distinct non-null values in first-seen order, joined by ``sep``.
 
     Runs as three aggregations whatever the number of value columns: the rows are
     unpivoted to (key, column, value), reduced to the first order per distinct value,
     collected per (key, column) and folded back to one row per key.  Columns with no
-    value give the empty string.
+    value give the empty string.  ``counts`` maps an output column to a value column
+    whose number of distinct non-null values it holds.
     """
     names = list(values)
     pairs = F.array(
@@ -56,10 +58,45 @@ def first_seen_lists(
     )
     firsts = long.groupBy(*keys, "_name", "_value").agg(F.min("_o").alias("_o"))
     lists = firsts.groupBy(*keys, "_name").agg(
-        F.array_join(sorted_values(F.collect_list(F.struct("_o", "_value")), "_value"), sep).alias("_joined")
+        F.array_join(sorted_values(F.collect_list(F.struct("_o", "_value")), "_value"), sep).alias("_joined"),
+        F.count(F.lit(1)).alias("_count"),
     )
     return lists.groupBy(*keys).agg(
-        *[F.coalesce(F.max(F.when(F.col("_name") == n, F.col("_joined"))), F.lit("")).alias(n) for n in names]
+        *[F.coalesce(F.max(F.when(F.col("_name") == n, F.col("_joined"))), F.lit("")).alias(n) for n in names],
+        *[
+            F.coalesce(F.max(F.when(F.col("_name") == n, F.col("_count"))), F.lit(0)).alias(out)
+            for out, n in (counts or {}).items()
+        ],
+    )
+
+
+def chunked_join(
+    df: DataFrame,
+    keys: Sequence[str],
+    chunk: Column,
+    order: Column,
+    text: Column,
+    sep: str,
+    name: str,
+) -> DataFrame:
+    """Per key, every row's non-null ``text`` in (``chunk``, ``order``) order joined by ``sep``, repeats kept.
+
+    Rows are first grouped by key and ``chunk`` (a coarse, orderable slice of the order,
+    such as a line range), so a hot key is sorted and joined by many tasks in parallel;
+    the second aggregation only orders one string per chunk.  A key whose texts are all
+    null gets the empty string.
+    """
+    parts = df.groupBy(*keys, chunk.alias("_chunk")).agg(
+        F.array_join(sorted_values(F.collect_list(F.struct(order.alias("k"), text.alias("t"))), "t"), sep).alias(
+            "_part"
+        ),
+        F.count(text).alias("_texts"),
+    )
+    return parts.groupBy(*keys).agg(
+        F.array_join(
+            sorted_values(F.collect_list(F.struct("_chunk", F.when(F.col("_texts") > 0, F.col("_part")).alias("p"))), "p"),
+            sep,
+        ).alias(name)
     )
 
 
@@ -94,6 +131,65 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -
     )
 
 
+def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "pos") -> DataFrame:
+    """Number rows 1..n within each key in ``order``, without sorting a whole key in one task.
+
+    Like :func:`global_position`, but the range partitioning runs over (keys, order),
+    so a key that holds most of the rows is spread over many sorted partitions; the
+    offset of each (partition, key) run is a running sum over a table with at most
+    one row per partition and key.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    sort = [F.col(k) for k in keys] + list(order)
+    indexed = (
+        df.repartitionByRange(*sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", 33))
+        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    runs = indexed.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = runs.select(
+        F.col("_pid").alias("_rp"), *[F.col(k).alias(f"_r_{k}") for k in keys], "_first",
+        (F.sum("_n").over(before) - F.col("_n")).alias("_offset"),
+    )
+    cond = [F.col("_pid") == F.col("_rp")] + [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return (
+        indexed.join(offsets, cond)
+        .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + F.lit(1))
+        .drop("_mid", "_pid", "_idx", "_offset", "_first", "_rp", *[f"_r_{k}" for k in keys])
+    )
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], position: str, cols: Sequence[str], width: int) -> DataFrame:
+    """Add ``_prev``, the struct of ``cols`` on the row before in ``position`` order per key.
+
+    ``_prev`` is null on a key's first row.  The lag is taken inside position slices of
+    ``width``; the first row of a slice takes the last row of the nearest earlier
+    non-empty slice, found in a table of one row per slice, so a long series is
+    ordered by many tasks instead of one.
+    """
+    vals = F.struct(*cols)
+    sliced = df.withColumn("_slice", F.floor(F.col(position) / F.lit(width)))
+    inner = sliced.withColumn(
+        "_prev", F.lag(vals).over(Window.partitionBy(*keys, "_slice").orderBy(position))
+    )
+    tails = sliced.groupBy(*keys, "_slice").agg(F.max_by(vals, F.col(position)).alias("_tail"))
+    carry = tails.select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_slice").alias("_c_slice"),
+        F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carry"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_slice") == F.col("_c_slice")]
+    return (
+        inner.join(carry, cond, "left")
+        .withColumn("_prev", F.coalesce("_prev", "_carry"))
+        .drop("_slice", "_carry", "_c_slice", *[f"_c_{k}" for k in keys])
+    )
+
+
 def _running():
     from pyspark.sql import Window
 

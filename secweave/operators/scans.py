@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secweave.functions import blank_if_null, ref_label, severity_band, strip_ws
-from secweave.operators.collect import first_seen_lists, global_position, nulls_last_key, sorted_values
+from secweave.operators.collect import chunked_join, first_seen_lists, global_position, nulls_last_key, sorted_values
 
 # Host lists longer than this are replaced by a pointer to the evidence page.
 HOST_LIST_LIMIT = 16
@@ -42,6 +42,9 @@ DEFAULT_KEYWORDS = [
 
 DEDUP_KEY = ["plugin_name", "ip_address", "port", "cve"]
 
+# Lines per evidence slice: a report's evidence is joined slice by slice before the slices are ordered.
+EVIDENCE_CHUNK_LINES = 4096
+
 
 def with_host(rows: DataFrame) -> DataFrame:
     """Trim the address and lower-case the protocol, as every report does."""
@@ -60,30 +63,34 @@ def endpoint_text(host: str = "ip_address", port: str = "port", protocol: str =
     )
 
 
-def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False) -> DataFrame:
+def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False, chunk_lines: int = EVIDENCE_CHUNK_LINES) -> DataFrame:
     """One ranked report row per (export file, vulnerability title).
 
-    All aggregates are computed per (scan_file, plugin_name) in a single shuffle and
-    repeated on every distinct combination of family, description, solution and
-    see_also found with the title.  Evidence keeps every row, repeats included, in
-    line order; a group is bounded by its export file.
+    All aggregates are computed per (scan_file, plugin_name) and repeated on every
+    distinct combination of family, description, solution and see_also found with
+    the title.  Evidence keeps every row, repeats included, in line order; it is
+    joined per range of ``chunk_lines`` lines first, so a title that fills most of a
+    large export is sorted by many tasks, and the last step only orders the ranges.
+    Hosts and endpoints are reduced to distinct values before they are collected.
     """
+    keys = ["scan_file", "plugin_name"]
     r = with_host(rows)
     ep = endpoint_text()
-    piece = F.struct(
-        F.col("line_no").alias("o"),
-        F.col("ip_address").alias("ip"),
-        ep.alias("ep"),
-        F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")).alias("ev"),
+    evidence = chunked_join(
+        r, keys, F.floor(F.col("line_no") / F.lit(chunk_lines)),
+        F.struct("line_no", "ip_address", ep.alias("ep")),
+        F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")), "\n\n", "evidence",
+    )
+    hosts = first_seen_lists(
+        r, keys, {"ips": F.col("ip_address"), "endpoints": ep}, F.col("line_no"), counts={"host_count": "ips"}
     )
     aggs = [
         F.max("cvss3_base_score").alias("_max"),
-        F.array_sort(F.collect_list(piece)).alias("_pieces"),
         F.collect_set(F.struct("family", "description", "solution", "see_also")).alias("_variants"),
     ]
     if with_test_ids:
         aggs.append(F.array_sort(F.collect_set(F.col("plugin_id").cast("string"))).alias("_ids"))
-    g = r.groupBy("scan_file", "plugin_name").agg(*aggs)
+    g = r.groupBy(*keys).agg(*aggs).join(evidence, keys).join(hosts, keys)
     score = F.coalesce(F.col("_max"), F.lit(0.0)).cast("decimal(3,1)")
     out = (
         g.select(
@@ -91,11 +98,10 @@ def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False) -> DataFr
             "plugin_name",
             F.explode("_variants").alias("_v"),
             score.alias("score"),
-            F.array_join(F.array_distinct(F.transform("_pieces", lambda e: e["ip"])), ", ").alias("ips"),
-            F.array_join(F.array_distinct(F.transform("_pieces", lambda e: e["ep"])), ", ").alias("endpoints"),
-            F.array_join(F.transform("_pieces", lambda e: e["ev"]), "\n\n").alias("evidence"),
-            F.size(F.array_compact(F.array_distinct(F.transform("_pieces", lambda e: e["ip"])))).cast("long")
-            .alias("host_count"),
+            "ips",
+            "endpoints",
+            "evidence",
+            F.col("host_count").cast("long").alias("host_count"),
             *([F.array_join("_ids", "\n").alias("test_ids")] if with_test_ids else []),
         )
         .select("*", "_v.*")
@@ -219,13 +225,26 @@ def affected_modules(rows: DataFrame) -> DataFrame:
 
 
 def mask_repeats(rows: DataFrame) -> DataFrame:
-    """Keep the host on the first row of each (name, host) and blank it on the rest."""
-    r = with_host(rows)
-    w = Window.partitionBy("plugin_name", "ip_address").orderBy(
-        F.asc_nulls_last("port"), F.asc_nulls_last("cve"), F.asc_nulls_last("scan_file"), F.asc_nulls_last("line_no")
+    """Keep the host on the first row of each (name, host) and blank it on the rest.
+
+    Order is port, CVE, export file, line (nulls last).  The first row per (name, host)
+    is a map-side reduced minimum joined back, so no task sorts a whole (name, host);
+    exact copies of a row are counted once and re-emitted, the host on one copy only.
+    """
+    key = ["plugin_name", "ip_address"]
+    r = with_host(rows).select(*key, nulls_last_key("port", "cve", "scan_file", "line_no").alias("_o"),
+                               "scan_file", "line_no")
+    copies = r.groupBy(*key, "_o", "scan_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    first = copies.groupBy(*key).agg(F.min("_o").alias("_first")).select(
+        *[F.col(k).alias(f"_f_{k}") for k in key], "_first"
     )
-    return r.select(
-        "scan_file", "line_no", F.when(F.row_number().over(w) == 1, F.col("ip_address")).alias("host_shown")
+    cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in key]
+    joined = copies.join(first, cond).select(
+        "scan_file", "line_no", "ip_address", (F.col("_o") == F.col("_first")).alias("_is_first"),
+        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    )
+    return joined.select(
+        "scan_file", "line_no", F.when(F.col("_is_first") & (F.col("_copy") == 1), F.col("ip_address")).alias("host_shown")
     )
 
 

@@ -7,12 +7,16 @@ all-CPU label and ``cpu0``, each with ten cumulative counters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secweave.operators.collect import previous_row
+
 # The ten cumulative counters of one sample, in line order.
 COUNTERS = ["user", "nice", "system", "idle", "iowait", "irq", "softirq", "steal", "guest", "guest_nice"]
 HEADER_LINES = 4
+# Lines per slice when samples are differenced against their predecessor.
+SLICE_LINES = 4096
 START_LINE = 3
 
 # Label + ten integers, twice, separated by single spaces.
@@ -65,11 +69,15 @@ def read_cpu_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return samples, rejects
 
 
-def counter_deltas(samples: DataFrame) -> DataFrame:
-    """Each counter minus its previous sample in the same capture and label; null on the first sample."""
-    w = Window.partitionBy("capture_id", "label").orderBy("line_no")
-    return samples.select(
-        "capture_id", "label", "line_no", *[(F.col(c) - F.lag(c).over(w)).alias(f"d_{c}") for c in COUNTERS]
+def counter_deltas(samples: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
+    """Each counter minus its previous sample in the same capture and label; null on the first sample.
+
+    The previous sample is found per slice of ``slice_lines`` lines, so a long capture
+    is differenced by many tasks.
+    """
+    prev = previous_row(samples, ["capture_id", "label"], "line_no", COUNTERS, slice_lines)
+    return prev.select(
+        "capture_id", "label", "line_no", *[(F.col(c) - F.col(f"_prev.{c}")).alias(f"d_{c}") for c in COUNTERS]
     )
 
 

@@ -132,3 +132,57 @@ def test_web_report_items_numbering_and_flags(spark):
     assert got[1].ref == "REF-01" and got[1].description == "d" and got[1].rating.startswith("9.8 [")
     assert got[3].ref == "REF-02" and str(got[3].score) == "6.1" and got[3].description == "d i"
     assert got[2].ref == "REF-03" and got[2].score is None and got[2].rating is None
+
+
+def test_chunked_join_matches_one_pass_join(spark):
+    from secweave.operators.collect import chunked_join
+    from pyspark.sql import functions as F
+
+    # Keys with repeats, null texts, an all-null key and positions spread over many slices.
+    data = [("k1", p, None if p % 7 == 0 else f"t{p % 5}") for p in range(60)] + [("k1", 3, "t3")]
+    data += [("k2", p, None) for p in range(5)] + [("k3", 0, "only")]
+    df = spark.createDataFrame(data, "k string, p long, t string")
+    got = {r.k: r.j for r in chunked_join(df, ["k"], F.floor(F.col("p") / 4), F.col("p"), F.col("t"), "|", "j").collect()}
+    want = {}
+    for k in {d[0] for d in data}:
+        texts = [t for _, p, t in sorted((d for d in data if d[0] == k), key=lambda d: (d[1], d[2] or "")) if t is not None]
+        want[k] = "|".join(texts)
+    assert got == want
+
+
+def test_plugin_report_same_for_any_slice_width(spark, data_dir):
+    df = spark.read.parquet(f"{data_dir}/sf0.001/scan_rows.parquet")
+    cols = ["scan_file", "plugin_name", "family", "description", "solution", "see_also", "evidence", "ips", "rank"]
+    wide = scans.consolidate_by_title(df).select(*cols)
+    narrow = scans.consolidate_by_title(df, chunk_lines=3).select(*cols)
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+
+def test_previous_row_matches_plain_lag_across_empty_slices(spark):
+    from secweave.operators.collect import previous_row
+
+    # Positions with gaps wider than a slice, so some slices are empty, and a null key.
+    data = [("a", p, p * 10) for p in [1, 2, 3, 9, 10, 30, 31, 32, 33, 34, 80]]
+    data += [("b", p, -p) for p in [5, 6]] + [(None, 4, 1), (None, 40, 2)]
+    df = spark.createDataFrame(data, "k string, p long, v long")
+    got = {(r.k, r.p): (r._prev.v if r._prev else None) for r in previous_row(df, ["k"], "p", ["v"], 3).collect()}
+    want = {}
+    for k in {d[0] for d in data}:
+        series = sorted((d for d in data if d[0] == k), key=lambda d: d[1])
+        for i, (_, p, _) in enumerate(series):
+            want[(k, p)] = series[i - 1][2] if i else None
+    assert got == want
+
+
+def test_position_within_numbers_each_key_from_one(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from secweave.operators.collect import position_within
+
+    data = [("hot", i % 17, i) for i in range(300)] + [("cold", 1, i) for i in range(5)] + [(None, 2, 0)]
+    df = spark.createDataFrame(data, "k string, s long, n long").repartition(7)
+    order = [F.desc("s"), F.asc("n")]
+    got = {(r.k, r.n): r.pos for r in position_within(df, ["k"], order).collect()}
+    w = Window.partitionBy("k").orderBy(*order)
+    want = {(r.k, r.n): r.pos for r in df.select("k", "n", F.row_number().over(w).alias("pos")).collect()}
+    assert got == want

@@ -39,12 +39,50 @@ def quarantine(records: DataFrame) -> DataFrame:
     return of_kind(records, "error").select("archive_id", F.col("error").alias("reason"))
 
 
+def _basename(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def issue_location(issues: DataFrame) -> DataFrame:
+    """``file``, ``short_file`` and ``line`` of each issue from the location facts found in its record.
+
+    ``file`` is the function declaration's path, else the first trace node's path.
+    ``short_file`` and ``line`` come from the first trace node, else the primary-location
+    replacement definitions, else the declaration.
+    """
+    has_trace, has_primary, has_decl = F.col("has_trace"), F.col("has_primary"), F.col("has_decl")
+    return issues.withColumns(
+        {
+            "file": F.when(has_decl, F.col("decl_path")).when(has_trace, F.col("trace_path")),
+            "short_file": F.when(has_trace, _basename(F.col("trace_path")))
+            .when(has_primary, F.col("primary_file"))
+            .when(has_decl, _basename(F.col("decl_path"))),
+            "line": F.when(has_trace, F.col("trace_line"))
+            .when(has_primary, F.col("primary_line"))
+            .when(has_decl, F.col("decl_line"))
+            .try_cast("int"),
+        }
+    )
+
+
+def issue_scope(issues: DataFrame) -> DataFrame:
+    """Package and class from the enclosing function; package only from a class identifier; else null."""
+    return issues.withColumns(
+        {
+            "package": F.when(F.col("has_function"), F.col("func_namespace")).when(
+                F.col("has_ident"), F.col("ident_namespace")
+            ),
+            "class": F.when(F.col("has_function"), F.col("func_class")),
+        }
+    )
+
+
 def code_issues(records: DataFrame) -> DataFrame:
-    return of_kind(records, "issue").select(
+    located = issue_scope(issue_location(of_kind(records, "issue").drop("file", "short_file", "line", "package", "class")))
+    return located.select(
         "archive_id", "seq", "instance_id", "rule_id", "kingdom", "type", "subtype",
         _dec("severity").alias("severity"), _dec("confidence").alias("confidence"),
-        _dec("probability").alias("probability"), "file", "short_file",
-        F.col("line").try_cast("int").alias("line"), "package", "class",
+        _dec("probability").alias("probability"), "file", "short_file", "line", "package", "class",
         F.col("metadata").alias("instance_metadata"),
     )
 
@@ -221,6 +259,19 @@ def active() -> Column:
     return ~F.col("removed") & ~is_nai() & ~F.col("suppressed")
 
 
+def issue_flags(merged: DataFrame) -> DataFrame:
+    """Review flags of each merged issue: ``hidden`` (a removed issue), ``suppressed`` (false when
+    unaudited) and ``nai`` (analysed as not an issue)."""
+    return merged.withColumns(
+        {"hidden": F.col("removed"), "suppressed": F.coalesce("suppressed", F.lit(False)), "nai": is_nai()}
+    )
+
+
+def active_issues(merged: DataFrame) -> DataFrame:
+    """Issues that are neither hidden, nor not-an-issue, nor suppressed."""
+    return issue_flags(merged).where(~F.col("hidden") & ~F.col("nai") & ~F.col("suppressed"))
+
+
 # --- counts and listings -------------------------------------------------------------------------
 
 
@@ -241,7 +292,7 @@ def issue_totals(merged: DataFrame, archives: DataFrame) -> DataFrame:
 
 def priority_counts(merged: DataFrame, archives: DataFrame) -> DataFrame:
     """Per readable archive: active issues per priority, zero-filled; null priorities count nowhere."""
-    t = merged.where(active()).groupBy("archive_id").agg(
+    t = active_issues(merged).groupBy("archive_id").agg(
         *[F.count_if(F.col("priority") == p).alias(p.lower()) for p in PRIORITIES]
     )
     return archives.join(t, "archive_id", "left").select(
@@ -265,7 +316,7 @@ def issue_listing(merged: DataFrame) -> DataFrame:
 
 
 def open_high_priority(merged: DataFrame) -> DataFrame:
-    return merged.where(active() & F.col("priority").isin("Critical", "High")).select(
+    return active_issues(merged).where(F.col("priority").isin("Critical", "High")).select(
         "archive_id", "instance_id", "category", "priority", "file", "line"
     )
 

@@ -78,25 +78,30 @@ def chunked_join(
     text: Column,
     sep: str,
     name: str,
+    partial: Sequence[Column] = (),
+    final: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key, every row's non-null ``text`` in (``chunk``, ``order``) order joined by ``sep``, repeats kept.
 
     Rows are first grouped by key and ``chunk`` (a coarse, orderable slice of the order,
     such as a line range), so a hot key is sorted and joined by many tasks in parallel;
     the second aggregation only orders one string per chunk.  A key whose texts are all
-    null gets the empty string.
+    null gets the empty string.  Other aggregates ride along: ``partial`` runs per
+    chunk and ``final`` combines its outputs per key.
     """
     parts = df.groupBy(*keys, chunk.alias("_chunk")).agg(
         F.array_join(sorted_values(F.collect_list(F.struct(order.alias("k"), text.alias("t"))), "t"), sep).alias(
             "_part"
         ),
         F.count(text).alias("_texts"),
+        *partial,
     )
     return parts.groupBy(*keys).agg(
         F.array_join(
             sorted_values(F.collect_list(F.struct("_chunk", F.when(F.col("_texts") > 0, F.col("_part")).alias("p"))), "p"),
             sep,
-        ).alias(name)
+        ).alias(name),
+        *final,
     )
 
 

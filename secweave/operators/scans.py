@@ -76,21 +76,23 @@ def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False, chunk_lin
     keys = ["scan_file", "plugin_name"]
     r = with_host(rows)
     ep = endpoint_text()
-    evidence = chunked_join(
+    partial = [
+        F.max("cvss3_base_score").alias("_max"),
+        F.collect_set(F.struct("family", "description", "solution", "see_also")).alias("_variants"),
+    ]
+    final = [F.max("_max").alias("_max"), F.array_distinct(F.flatten(F.collect_list("_variants"))).alias("_variants")]
+    if with_test_ids:
+        partial.append(F.collect_set(F.col("plugin_id").cast("string")).alias("_ids"))
+        final.append(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("_ids"))
+    per_title = chunked_join(
         r, keys, F.floor(F.col("line_no") / F.lit(chunk_lines)),
         F.struct("line_no", "ip_address", ep.alias("ep")),
-        F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")), "\n\n", "evidence",
+        F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")), "\n\n", "evidence", partial, final,
     )
     hosts = first_seen_lists(
         r, keys, {"ips": F.col("ip_address"), "endpoints": ep}, F.col("line_no"), counts={"host_count": "ips"}
     )
-    aggs = [
-        F.max("cvss3_base_score").alias("_max"),
-        F.collect_set(F.struct("family", "description", "solution", "see_also")).alias("_variants"),
-    ]
-    if with_test_ids:
-        aggs.append(F.array_sort(F.collect_set(F.col("plugin_id").cast("string"))).alias("_ids"))
-    g = r.groupBy(*keys).agg(*aggs).join(evidence, keys).join(hosts, keys)
+    g = per_title.join(hosts, keys)
     score = F.coalesce(F.col("_max"), F.lit(0.0)).cast("decimal(3,1)")
     out = (
         g.select(

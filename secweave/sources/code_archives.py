@@ -49,6 +49,20 @@ CODE_RECORD = T.StructType(
         T.StructField("line", T.StringType()),
         T.StructField("package", T.StringType()),
         T.StructField("class", T.StringType()),
+        T.StructField("has_decl", T.BooleanType()),
+        T.StructField("decl_path", T.StringType()),
+        T.StructField("decl_line", T.StringType()),
+        T.StructField("has_trace", T.BooleanType()),
+        T.StructField("trace_path", T.StringType()),
+        T.StructField("trace_line", T.StringType()),
+        T.StructField("has_primary", T.BooleanType()),
+        T.StructField("primary_file", T.StringType()),
+        T.StructField("primary_line", T.StringType()),
+        T.StructField("has_function", T.BooleanType()),
+        T.StructField("func_namespace", T.StringType()),
+        T.StructField("func_class", T.StringType()),
+        T.StructField("has_ident", T.BooleanType()),
+        T.StructField("ident_namespace", T.StringType()),
         T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
         T.StructField("analysis", T.StringType()),
         T.StructField("suppressed", T.BooleanType()),
@@ -113,23 +127,9 @@ def _issue(archive_id: int, seq: int, vuln) -> dict:
         defs = {d.get("key"): d.get("value") for d in children(repl, "Def")}
     instance_meta = _groups(child(inst, "MetaInfo")) if inst is not None else {}
 
-    file = decl.get("path") if decl is not None else (trace_loc.get("path") if trace_loc is not None else None)
-    if trace_loc is not None:
-        short_file, line = _basename(trace_loc.get("path")), trace_loc.get("line")
-    elif "PrimaryLocation.file" in defs or "PrimaryLocation.line" in defs:
-        short_file, line = defs.get("PrimaryLocation.file"), defs.get("PrimaryLocation.line")
-    elif decl is not None:
-        short_file, line = _basename(decl.get("path")), decl.get("line")
-    else:
-        short_file, line = None, None
-
-    package = cls_name = None
     func = child(context, "Function") if context is not None else None
     ident = child(context, "ClassIdent") if context is not None else None
-    if func is not None:
-        package, cls_name = func.get("namespace"), func.get("enclosingClass")
-    elif ident is not None:
-        package = ident.get("namespace")
+    has_primary = "PrimaryLocation.file" in defs or "PrimaryLocation.line" in defs
 
     return {
         "kind": "issue",
@@ -143,11 +143,20 @@ def _issue(archive_id: int, seq: int, vuln) -> dict:
         "severity": _text(child(inst, "InstanceSeverity")) if inst is not None else None,
         "confidence": _text(child(inst, "Confidence")) if inst is not None else None,
         "probability": instance_meta.get("Probability"),
-        "file": file,
-        "short_file": short_file,
-        "line": line,
-        "package": package,
-        "class": cls_name,
+        "has_decl": decl is not None,
+        "decl_path": decl.get("path") if decl is not None else None,
+        "decl_line": decl.get("line") if decl is not None else None,
+        "has_trace": trace_loc is not None,
+        "trace_path": trace_loc.get("path") if trace_loc is not None else None,
+        "trace_line": trace_loc.get("line") if trace_loc is not None else None,
+        "has_primary": has_primary,
+        "primary_file": defs.get("PrimaryLocation.file"),
+        "primary_line": defs.get("PrimaryLocation.line"),
+        "has_function": func is not None,
+        "func_namespace": func.get("namespace") if func is not None else None,
+        "func_class": func.get("enclosingClass") if func is not None else None,
+        "has_ident": ident is not None,
+        "ident_namespace": ident.get("namespace") if ident is not None else None,
         "metadata": instance_meta,
     }
 

@@ -8,16 +8,19 @@ from secweave.functions.cvss import cvss2_to_cvss3, cvss3_base_score, severity_b
 from secweave.functions.network import asset_type, endpoint_label, ipv4_to_long, normalize_service, prefix_title
 from secweave.functions.text import (
     blank_if_null,
+    clean_text,
     issue_category,
     ref_label,
     strip_new_marker,
     strip_rationale_header,
     strip_ws,
+    summarize_hosts,
 )
 
 __all__ = [
     "asset_type",
     "blank_if_null",
+    "clean_text",
     "cvss2_to_cvss3",
     "cvss3_base_score",
     "endpoint_label",
@@ -30,5 +33,6 @@ __all__ = [
     "strip_new_marker",
     "strip_rationale_header",
     "strip_ws",
+    "summarize_hosts",
     "valid_cvss3",
 ]

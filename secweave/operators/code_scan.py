@@ -104,25 +104,36 @@ def removed_issues(records: DataFrame) -> DataFrame:
     )
 
 
-def code_projects(records: DataFrame, eloc_type: str = "ELOC", loc_type: str = "Line Count") -> DataFrame:
-    """Project name and version, code size counts, scan id and creation time (UTC) per archive."""
-    date_ok = F.col("created_date").rlike(r"^\d{4}-\d{2}-\d{2}$")
-    time_ok = F.col("created_time").rlike(r"^\d{2}:\d{2}:\d{2}(\.\d+)?$")
-    d = F.split("created_date", "-")
-    t = F.split("created_time", ":")
-    created = F.when(
+def scan_time(date: Column, time: Column) -> Column:
+    """UTC time of a scan from its ``yyyy-MM-dd`` date and ``HH:mm:ss[.fff]`` time; null when either is malformed."""
+    date_ok = date.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    time_ok = time.rlike(r"^\d{2}:\d{2}:\d{2}(\.\d+)?$")
+    d = F.split(date, "-")
+    t = F.split(time, ":")
+    return F.when(
         date_ok & time_ok,
         F.try_make_timestamp(
             F.get(d, 0).cast("int"), F.get(d, 1).cast("int"), F.get(d, 2).cast("int"),
             F.get(t, 0).cast("int"), F.get(t, 1).cast("int"), F.get(t, 2).cast("decimal(16,6)"), F.lit("UTC"),
         ),
     )
+
+
+def scan_identity(records: DataFrame) -> DataFrame:
+    """Scan id and typed creation time of each readable archive."""
     return of_kind(records, "project").select(
+        "archive_id", "scan_uuid", scan_time(F.col("created_date"), F.col("created_time")).alias("created_at")
+    )
+
+
+def code_projects(records: DataFrame, eloc_type: str = "ELOC", loc_type: str = "Line Count") -> DataFrame:
+    """Project name and version, code size counts, scan id and creation time (UTC) per archive."""
+    projects = of_kind(records, "project").select(
         "archive_id", "name", "version_id",
         F.try_element_at("metadata", F.lit(eloc_type)).try_cast("long").alias("eloc"),
         F.try_element_at("metadata", F.lit(loc_type)).try_cast("long").alias("loc"),
-        "scan_uuid", created.alias("created_at"),
     )
+    return projects.join(scan_identity(records), "archive_id")
 
 
 def hide_rules(records: DataFrame) -> DataFrame:
@@ -315,6 +326,11 @@ def issue_listing(merged: DataFrame) -> DataFrame:
     return rows.withColumn("pos", F.row_number().over(w))
 
 
+def sort_issue_listing(listing: DataFrame) -> DataFrame:
+    """Listing rows in reading order: archive, then category, then ``file:line`` location."""
+    return listing.orderBy("archive_id", F.asc_nulls_last("category"), F.asc_nulls_last("location"))
+
+
 def open_high_priority(merged: DataFrame) -> DataFrame:
     return active_issues(merged).where(F.col("priority").isin("Critical", "High")).select(
         "archive_id", "instance_id", "category", "priority", "file", "line"

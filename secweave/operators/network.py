@@ -164,3 +164,10 @@ def definition_coverage(findings: DataFrame, defs: DataFrame) -> DataFrame:
     return missing.groupBy("export_id", "test_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("address").alias("assets")
     )
+
+
+def policy_report(rules: DataFrame, results: DataFrame) -> DataFrame:
+    """Rule text joined to each result of the same export (inner, one rule to many results)."""
+    return rules.join(results.select("export_id", "rule_id", "result"), ["export_id", "rule_id"]).select(
+        "export_id", "rule_id", "title", "description", "rationale", "solution", "result"
+    )

@@ -14,13 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from secweave.functions import blank_if_null, ref_label, severity_band, strip_ws
+from secweave.functions import blank_if_null, ref_label, severity_band, strip_ws, summarize_hosts
 from secweave.operators.collect import chunked_join, first_seen_lists, global_position, nulls_last_key, sorted_values
 
-# Host lists longer than this are replaced by a pointer to the evidence page.
-HOST_LIST_LIMIT = 16
-HOST_LIST_PLACEHOLDER = "Multiple Affected Hosts (Refer to output page)"
-
 # Protocols a clean scan row may carry.
 VALID_PROTOCOLS = ["tcp", "udp", "icmp"]
 
@@ -250,17 +246,28 @@ def mask_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def compose_narrative(rows: DataFrame) -> DataFrame:
+    """Report text columns of a scan row, missing parts shown empty.
+
+    ``evidence`` is the endpoint, a newline and the plugin text; ``remediation`` the
+    solution followed by ``Ref:`` and the references; ``narrative`` the title, a
+    newline and the description.
+    """
+    ep = endpoint_text()
+    return rows.withColumns(
+        {
+            "endpoint": ep,
+            "evidence": F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")),
+            "remediation": F.concat(blank_if_null("solution"), F.lit("\nRef: "), blank_if_null("see_also")),
+            "narrative": F.concat(blank_if_null("plugin_name"), F.lit("\n"), blank_if_null("description")),
+        }
+    )
+
+
 def finding_narratives(rows: DataFrame) -> DataFrame:
     """Report text per scan row: endpoint evidence, remediation with references, prefixed description."""
-    r = with_host(rows)
-    ep = endpoint_text()
-    return r.select(
-        "scan_file",
-        "line_no",
-        ep.alias("endpoint"),
-        F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")).alias("evidence"),
-        F.concat(blank_if_null("solution"), F.lit("\nRef: "), blank_if_null("see_also")).alias("remediation"),
-        F.concat(blank_if_null("plugin_name"), F.lit("\n"), blank_if_null("description")).alias("narrative"),
+    return compose_narrative(with_host(rows)).select(
+        "scan_file", "line_no", "endpoint", "evidence", "remediation", "narrative",
         F.coalesce(F.col("cvss3_base_score"), F.lit(0.0)).cast("decimal(3,1)").alias("score"),
     )
 
@@ -321,9 +328,7 @@ def network_report_items(report: DataFrame) -> DataFrame:
         ref_label("rank").alias("ref"),
         F.col("plugin_name").alias("title"),
         F.concat(F.format_number("score", 1), F.lit(" "), F.col("severity")).alias("rating"),
-        F.when(F.col("host_count") <= HOST_LIST_LIMIT, F.col("ips")).otherwise(F.lit(HOST_LIST_PLACEHOLDER)).alias(
-            "affected"
-        ),
+        summarize_hosts("ips", "host_count").alias("affected"),
         F.col("ips").alias("all_hosts"),
         F.col("evidence").alias("output"),
         "description",

@@ -94,7 +94,7 @@ def run_code_scan_report(spark: SparkSession, base: str, out: str) -> str:
     records = archive_records(spark, base)
     merged = ops.merged_issues(records)
     write_table(ops.quarantine(records), f"{out}/quarantine", "parquet")
-    write_table(ops.issue_listing(merged), f"{out}/listing", "csv", partition_by=["archive_id"])
+    write_table(ops.sort_issue_listing(ops.issue_listing(merged)), f"{out}/listing", "csv", partition_by=["archive_id"])
     return write_table(ops.code_scan_summary(ops.code_projects(records), merged), f"{out}/summary", "csv",
                        partition_by=["archive_id"])
 

@@ -131,11 +131,7 @@ def read_policy_results(spark: SparkSession, base: str) -> DataFrame:
 def compliance_report(spark: SparkSession, base: str) -> DataFrame:
     """Rule text joined to each rule result of the same export (inner join on rule id)."""
     records = policy_records(spark, base)
-    rules = xml.grouped_policy_rules(records)
-    results = xml.policy_results(records).select("export_id", "rule_id", "result")
-    return rules.join(results, ["export_id", "rule_id"]).select(
-        "export_id", "rule_id", "title", "description", "rationale", "solution", "result"
-    )
+    return ops.policy_report(xml.grouped_policy_rules(records), xml.policy_results(records))
 
 
 def run_compliance_report(spark: SparkSession, base: str, out: str) -> str:

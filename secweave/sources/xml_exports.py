@@ -11,7 +11,6 @@ joins, grouping - is plain Spark.
 
 from __future__ import annotations
 
-import re
 import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
 
@@ -19,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from secweave.functions import clean_text
+
 # Records per Arrow batch handed back to Spark; bounds executor memory per document.
 BATCH_ROWS = 4096
 
-_RUNS = re.compile(r"[ \r\n]+")
-_NEWLINES = re.compile(r"\n+")
 
 
 def local(tag) -> str:
@@ -42,13 +41,12 @@ def child(elem, name: str):
     return None
 
 
-def flatten_markup(elem) -> str | None:
-    """Readable text of a markup subtree.
+def markup_parts(elem) -> list[str] | None:
+    """Text parts of a markup subtree in document order; ``None`` when the element is missing.
 
-    In document order: each element's leading text, each ``URLLink``'s URL, and the
-    text that follows each child element.  Every part has its runs of spaces and line
-    breaks collapsed and is trimmed; non-empty parts are joined by newlines; tabs and
-    square brackets are deleted.  ``None`` when nothing remains.
+    Each element's leading text, each ``URLLink``'s URL, and the text that follows
+    each child element.  :func:`secweave.functions.clean_text` turns the parts into
+    readable text on the Spark side.
     """
     if elem is None:
         return None
@@ -65,10 +63,7 @@ def flatten_markup(elem) -> str | None:
                 parts.append(c.tail)
 
     walk(elem)
-    cleaned = [p for p in (_RUNS.sub(" ", x).strip() for x in parts) if p]
-    text = "\n".join(cleaned).replace("\t", "").replace("[", "").replace("]", "")
-    text = _NEWLINES.sub("\n", text).strip()
-    return text or None
+    return parts
 
 
 def plain_text(elem) -> str | None:
@@ -103,12 +98,12 @@ NETWORK_RECORD = T.StructType(
         T.StructField("test_id", T.StringType()),
         T.StructField("scan_id", T.StringType()),
         T.StructField("status", T.StringType()),
-        T.StructField("evidence", T.StringType()),
+        T.StructField("evidence", T.ArrayType(T.StringType())),
         T.StructField("title", T.StringType()),
         T.StructField("cvss_score", T.StringType()),
         T.StructField("cvss_vector", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("solution", T.StringType()),
+        T.StructField("description", T.ArrayType(T.StringType())),
+        T.StructField("solution", T.ArrayType(T.StringType())),
         T.StructField("exploits", T.StringType()),
         T.StructField("references", T.ArrayType(T.StringType())),
         T.StructField("tags", T.ArrayType(T.StringType())),
@@ -125,9 +120,9 @@ POLICY_RECORD = T.StructType(
         T.StructField("rule_id", T.StringType()),
         T.StructField("in_group", T.BooleanType()),
         T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("rationale", T.StringType()),
-        T.StructField("solution", T.StringType()),
+        T.StructField("description", T.ArrayType(T.StringType())),
+        T.StructField("rationale", T.ArrayType(T.StringType())),
+        T.StructField("solution", T.ArrayType(T.StringType())),
         T.StructField("result", T.StringType()),
         T.StructField("error", T.StringType()),
     ]
@@ -153,7 +148,7 @@ def network_records(export_id: int, body: str | None) -> Iterator[dict]:
             "test_id": test.get("id"),
             "scan_id": test.get("scan-id"),
             "status": test.get("status"),
-            "evidence": flatten_markup(test),
+            "evidence": markup_parts(test),
         }
         rec.update(extra)
         return rec
@@ -196,8 +191,8 @@ def network_records(export_id: int, body: str | None) -> Iterator[dict]:
                 "title": vuln.get("title"),
                 "cvss_score": vuln.get("cvssScore"),
                 "cvss_vector": vuln.get("cvssVector"),
-                "description": flatten_markup(child(vuln, "description")),
-                "solution": flatten_markup(child(vuln, "solution")),
+                "description": markup_parts(child(vuln, "description")),
+                "solution": markup_parts(child(vuln, "solution")),
                 "exploits": "\n".join(exploit_titles) if exploit_titles else None,
                 "references": [f"{r.get('source') or ''}: {(r.text or '').strip()}" for r in children(refs, "reference")]
                 if refs is not None
@@ -227,9 +222,9 @@ def policy_records(export_id: int, body: str | None) -> Iterator[dict]:
                 "rule_id": e.get("id"),
                 "in_group": in_group,
                 "title": plain_text(child(e, "title")),
-                "description": flatten_markup(child(e, "description")),
-                "rationale": flatten_markup(child(e, "rationale")),
-                "solution": flatten_markup(child(e, "fixtext")),
+                "description": markup_parts(child(e, "description")),
+                "rationale": markup_parts(child(e, "rationale")),
+                "solution": markup_parts(child(e, "fixtext")),
             }
             seq += 1
         elif name == "TestResult":
@@ -292,14 +287,14 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 def host_tests(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "host_test").select(
-        "export_id", "seq", "address", "hostnames", "test_id", "scan_id", "status", "evidence"
+        "export_id", "seq", "address", "hostnames", "test_id", "scan_id", "status", clean_text("evidence").alias("evidence")
     )
 
 
 def service_tests(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "service_test").select(
         "export_id", "seq", "address", "hostnames", F.col("port").try_cast("int").alias("port"), "protocol",
-        "service", "test_id", "scan_id", "status", "evidence",
+        "service", "test_id", "scan_id", "status", clean_text("evidence").alias("evidence"),
     )
 
 
@@ -311,8 +306,8 @@ def vuln_defs(records: DataFrame) -> DataFrame:
         "title",
         F.col("cvss_score").try_cast("decimal(3,1)").alias("cvss2_score"),
         F.when(F.trim(vector) != "", vector).alias("cvss2_vector"),
-        "description",
-        "solution",
+        clean_text("description").alias("description"),
+        clean_text("solution").alias("solution"),
         "exploits",
         "references",
         "tags",
@@ -322,7 +317,7 @@ def vuln_defs(records: DataFrame) -> DataFrame:
 
 def policy_rules(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "rule").select(
-        "export_id", "rule_id", "title", "description", "rationale", "solution"
+        "export_id", "rule_id", "title", *[clean_text(c).alias(c) for c in ("description", "rationale", "solution")]
     )
 
 
@@ -333,5 +328,5 @@ def policy_results(records: DataFrame) -> DataFrame:
 def grouped_policy_rules(records: DataFrame) -> DataFrame:
     """Rules that sit inside a ``Group`` element, as the compliance report binds them."""
     return records.where((F.col("kind") == "rule") & F.col("in_group")).select(
-        "export_id", "rule_id", "title", "description", "rationale", "solution"
+        "export_id", "rule_id", "title", *[clean_text(c).alias(c) for c in ("description", "rationale", "solution")]
     )

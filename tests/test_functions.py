@@ -4,6 +4,7 @@ import ipaddress
 import itertools
 import math
 import random
+import re
 from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions import (
     asset_type,
+    clean_text,
     cvss2_to_cvss3,
     cvss3_base_score,
     ipv4_to_long,
@@ -20,6 +22,7 @@ from secweave.functions import (
     severity_band,
     strip_new_marker,
     strip_rationale_header,
+    summarize_hosts,
 )
 from secweave.operators.code_scan import likelihood, priority
 
@@ -140,3 +143,30 @@ def test_likelihood_and_priority(spark):
         (Decimal("0.6"), "High"), (Decimal("2.4"), "High"), (Decimal("5.0"), "Medium"), (None, None), (Decimal("5.0"), None)
     ]
     assert Decimal("2.45").quantize(Decimal("0.1"), ROUND_HALF_EVEN) == Decimal("2.4")
+
+
+def _clean_text_reference(parts):
+    if parts is None:
+        return None
+    tidy = [re.sub(r"[ \r\n]+", " ", p).strip() for p in parts]
+    text = "\n".join(p for p in tidy if p)
+    text = text.replace("\t", "").replace("[", "").replace("]", "")
+    text = re.sub(r"\n+", "\n", text).strip()
+    return text or None
+
+
+def test_clean_text_matches_plain_python(spark):
+    rng = random.Random(7)
+    alphabet = ["a", "B", " ", "\n", "\r", "\t", "[", "]", " ", " ", "\x1f", "　", "é", "x y"]
+    cases = [None, [], [""], ["  "], ["[]"], ["\t\n a \r\n b \t"], ["x", "", "  y  "]]
+    for _ in range(300):
+        cases.append(["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(rng.randint(0, 4))])
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, parts array<string>")
+    got = {r.i: r.t for r in df.select("i", clean_text("parts").alias("t")).collect()}
+    assert got == {i: _clean_text_reference(c) for i, c in enumerate(cases)}
+
+
+def test_summarize_hosts(spark):
+    df = spark.createDataFrame([("a, b", 2), ("many", 17), ("edge", 16)], "h string, n int")
+    got = [r.s for r in df.select(summarize_hosts("h", "n").alias("s")).collect()]
+    assert got == ["a, b", "Multiple Affected Hosts (Refer to output page)", "edge"]

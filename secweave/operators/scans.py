@@ -38,6 +38,9 @@ DEFAULT_KEYWORDS = [
 
 DEDUP_KEY = ["plugin_name", "ip_address", "port", "cve"]
 
+# Leading address characters that slice a host list sorted by address.
+HOST_PREFIX_CHARS = 7
+
 # Lines per evidence slice: a report's evidence is joined slice by slice before the slices are ordered.
 EVIDENCE_CHUNK_LINES = 4096
 
@@ -141,15 +144,11 @@ def recurring_scan_report(rows: DataFrame) -> DataFrame:
         F.array_distinct(sorted_values(F.collect_list(F.struct("_o", pair_text.alias("p"))), "p")).alias("_pairs"),
     )
     line = F.concat(blank_if_null("ip_address"), F.lit(" ("), F.array_join("_pairs", ", "), F.lit(")"))
-    per_name = per_host.groupBy("plugin_name").agg(
-        F.min("_o").alias("_o"),
-        F.sum("_n").alias("row_count"),
-        F.array_join(sorted_values(F.collect_list(F.struct("_o", blank_if_null("ip_address").alias("h"))), "h"), ", ")
-        .alias("hosts"),
-        F.array_join(sorted_values(F.collect_list(F.struct("_o", line.alias("l"))), "l"), "\n").alias(
-            "affected_modules"
-        ),
-    )
+    per_name = per_host.groupBy("plugin_name").agg(F.min("_o").alias("_o"), F.sum("_n").alias("row_count"))
+    slice_ = F.struct(F.col("_o.scan_file"), F.floor(F.col("_o.line_no") / F.lit(EVIDENCE_CHUNK_LINES)))
+    hosts = chunked_join(per_host, ["plugin_name"], slice_, F.col("_o"), blank_if_null("ip_address"), ", ", "hosts")
+    modules = chunked_join(per_host, ["plugin_name"], slice_, F.col("_o"), line, "\n", "affected_modules")
+    per_name = per_name.join(hosts, "plugin_name").join(modules, "plugin_name")
     cves = first_seen_lists(kept, ["plugin_name"], {"cves": F.col("cve")}, F.col("_o"))
     return per_name.join(cves, "plugin_name", "left").select(
         "plugin_name",
@@ -214,12 +213,11 @@ def affected_modules(rows: DataFrame) -> DataFrame:
         ).alias("_pairs")
     )
     line = F.concat(blank_if_null("ip_address"), F.lit(" ("), F.col("_pairs"), F.lit(")"))
-    return per_host.groupBy("plugin_name").agg(
-        F.array_join(
-            sorted_values(F.collect_list(F.struct(nulls_last_key("ip_address").alias("k"), line.alias("l"))), "l"), "\n"
-        ).alias("modules"),
-        F.count(F.lit(1)).alias("hosts"),
-    )
+    # Address prefixes slice the sorted host list: prefix order never contradicts full-address order.
+    slice_ = nulls_last_key(F.substring("ip_address", 1, HOST_PREFIX_CHARS))
+    modules = chunked_join(per_host, ["plugin_name"], slice_, nulls_last_key("ip_address"), line, "\n", "modules")
+    counts = per_host.groupBy("plugin_name").agg(F.count(F.lit(1)).alias("hosts"))
+    return modules.join(counts, "plugin_name").select("plugin_name", "modules", "hosts")
 
 
 def mask_repeats(rows: DataFrame) -> DataFrame:

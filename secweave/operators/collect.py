@@ -80,29 +80,30 @@ def chunked_join(
     name: str,
     partial: Sequence[Column] = (),
     final: Sequence[Column] = (),
+    also: Mapping[str, tuple[Column, str]] | None = None,
 ) -> DataFrame:
     """Per key, every row's non-null ``text`` in (``chunk``, ``order``) order joined by ``sep``, repeats kept.
 
     Rows are first grouped by key and ``chunk`` (a coarse, orderable slice of the order,
     such as a line range), so a hot key is sorted and joined by many tasks in parallel;
     the second aggregation only orders one string per chunk.  A key whose texts are all
-    null gets the empty string.  Other aggregates ride along: ``partial`` runs per
-    chunk and ``final`` combines its outputs per key.
+    null gets the empty string.  ``also`` maps further output names to (text, sep)
+    joined the same way in the same pass.  Other aggregates ride along: ``partial``
+    runs per chunk and ``final`` combines its outputs per key.
     """
-    parts = df.groupBy(*keys, chunk.alias("_chunk")).agg(
-        F.array_join(sorted_values(F.collect_list(F.struct(order.alias("k"), text.alias("t"))), "t"), sep).alias(
-            "_part"
-        ),
-        F.count(text).alias("_texts"),
-        *partial,
-    )
-    return parts.groupBy(*keys).agg(
-        F.array_join(
-            sorted_values(F.collect_list(F.struct("_chunk", F.when(F.col("_texts") > 0, F.col("_part")).alias("p"))), "p"),
-            sep,
-        ).alias(name),
-        *final,
-    )
+    texts = {name: (text, sep), **(also or {})}
+    stage1, stage2 = [], []
+    for i, (out, (t, s)) in enumerate(texts.items()):
+        stage1 += [
+            F.array_join(sorted_values(F.collect_list(F.struct(order.alias("k"), t.alias("t"))), "t"), s).alias(f"_slice_text{i}"),
+            F.count(t).alias(f"_slice_count{i}"),
+        ]
+        part = F.when(F.col(f"_slice_count{i}") > 0, F.col(f"_slice_text{i}"))
+        stage2.append(
+            F.array_join(sorted_values(F.collect_list(F.struct("_chunk", part.alias("p"))), "p"), s).alias(out)
+        )
+    parts = df.groupBy(*keys, chunk.alias("_chunk")).agg(*stage1, *partial)
+    return parts.groupBy(*keys).agg(*stage2, *final)
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:

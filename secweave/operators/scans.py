@@ -144,11 +144,13 @@ def recurring_scan_report(rows: DataFrame) -> DataFrame:
         F.array_distinct(sorted_values(F.collect_list(F.struct("_o", pair_text.alias("p"))), "p")).alias("_pairs"),
     )
     line = F.concat(blank_if_null("ip_address"), F.lit(" ("), F.array_join("_pairs", ", "), F.lit(")"))
-    per_name = per_host.groupBy("plugin_name").agg(F.min("_o").alias("_o"), F.sum("_n").alias("row_count"))
     slice_ = F.struct(F.col("_o.scan_file"), F.floor(F.col("_o.line_no") / F.lit(EVIDENCE_CHUNK_LINES)))
-    hosts = chunked_join(per_host, ["plugin_name"], slice_, F.col("_o"), blank_if_null("ip_address"), ", ", "hosts")
-    modules = chunked_join(per_host, ["plugin_name"], slice_, F.col("_o"), line, "\n", "affected_modules")
-    per_name = per_name.join(hosts, "plugin_name").join(modules, "plugin_name")
+    per_name = chunked_join(
+        per_host, ["plugin_name"], slice_, F.col("_o"), blank_if_null("ip_address"), ", ", "hosts",
+        partial=[F.min("_o").alias("_o1"), F.sum("_n").alias("_n1")],
+        final=[F.min("_o1").alias("_o"), F.sum("_n1").alias("row_count")],
+        also={"affected_modules": (line, "\n")},
+    )
     cves = first_seen_lists(kept, ["plugin_name"], {"cves": F.col("cve")}, F.col("_o"))
     return per_name.join(cves, "plugin_name", "left").select(
         "plugin_name",
@@ -215,9 +217,11 @@ def affected_modules(rows: DataFrame) -> DataFrame:
     line = F.concat(blank_if_null("ip_address"), F.lit(" ("), F.col("_pairs"), F.lit(")"))
     # Address prefixes slice the sorted host list: prefix order never contradicts full-address order.
     slice_ = nulls_last_key(F.substring("ip_address", 1, HOST_PREFIX_CHARS))
-    modules = chunked_join(per_host, ["plugin_name"], slice_, nulls_last_key("ip_address"), line, "\n", "modules")
-    counts = per_host.groupBy("plugin_name").agg(F.count(F.lit(1)).alias("hosts"))
-    return modules.join(counts, "plugin_name").select("plugin_name", "modules", "hosts")
+    modules = chunked_join(
+        per_host, ["plugin_name"], slice_, nulls_last_key("ip_address"), line, "\n", "modules",
+        partial=[F.count(F.lit(1)).alias("_h")], final=[F.sum("_h").alias("hosts")],
+    )
+    return modules.select("plugin_name", "modules", "hosts")
 
 
 def mask_repeats(rows: DataFrame) -> DataFrame:

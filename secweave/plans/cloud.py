@@ -34,6 +34,11 @@ def cloud_rule_summary(spark: SparkSession, base: str) -> DataFrame:
     return ops.cloud_rule_summary(read_table(spark, base, "cloud_checks"))
 
 
+def cloud_region_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Failing rules per account and region by highest severity, for posture heat maps."""
+    return ops.cloud_region_matrix(read_table(spark, base, "cloud_checks"))
+
+
 def comparison_report_items(spark: SparkSession, base: str) -> DataFrame:
     return ops.comparison_report_items(read_table(spark, base, "cloud_checks"))
 

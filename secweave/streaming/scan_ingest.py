@@ -4,14 +4,15 @@ A Structured Streaming aggregation keeps, per finding key, the first arrival by
 (scan_file, line_no), the latest host end time and the number of arrivals.  The
 aggregate state lives in the checkpoint, so a restart resumes exactly where the
 last committed batch ended.  Each micro-batch's updated keys are upserted into the
-findings table as a new version folder (``batch_id=N``, overwritten if the batch is
-replayed, so a replay never doubles rows); readers take the newest version of each
-key, and ``compact_findings`` folds the versions into one.
+findings table as a new version folder (``batch_id=N/attempt=T``; a replayed batch
+adds another attempt with the same rows and nothing is deleted); readers take the
+newest version of each key, and ``compact_findings`` folds the versions into one.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,8 @@ def finding_updates(rows: DataFrame) -> DataFrame:
 
 def _upsert(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+        attempt = time.time_ns()
+        batch.write.mode("errorifexists").parquet(os.path.join(table, f"batch_id={batch_id}", f"attempt={attempt}"))
 
     return write
 
@@ -88,14 +90,13 @@ def read_findings(spark: SparkSession, table: str) -> DataFrame:
     """Current findings: the newest version of every key in the table."""
     versions = spark.read.parquet(table)
     latest = versions.groupBy(*FINDING_KEY).agg(
-        F.max_by(F.struct(*VALUE_COLUMNS), "batch_id").alias("_v")
+        F.max_by(F.struct(*VALUE_COLUMNS), F.struct("batch_id", "attempt")).alias("_v")
     )
     return latest.select(*FINDING_KEY, *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def compact_findings(spark: SparkSession, table: str, target: str) -> str:
-    """Write the current findings to ``target`` as a single version."""
-    read_findings(spark, table).withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy(
-        "batch_id"
-    ).parquet(target)
+    """Write the current findings to a new ``target`` folder as a single version (fails if it exists)."""
+    compacted = read_findings(spark, table).withColumn("batch_id", F.lit(0)).withColumn("attempt", F.lit(0))
+    compacted.write.mode("errorifexists").partitionBy("batch_id", "attempt").parquet(target)
     return target

@@ -67,3 +67,26 @@ def test_cpu_stream_restart_equals_batch(spark, data_dir, tmp_path):
     want = telemetry.cpu_utilization(telemetry.counter_deltas(samples))
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_scan_ingest_replayed_batch_adds_an_attempt_without_changing_results(spark, data_dir, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    rows = pq.read_table(os.path.join(data_dir, "sf0.001", "scan_rows.parquet"))
+    _drop(rows, src, "rows-0.parquet", 1_000_000)
+    table, ckpt = str(tmp_path / "findings"), str(tmp_path / "ckpt")
+    start_scan_ingest(spark, str(src), table, ckpt).awaitTermination()
+    before = read_findings(spark, table)
+    before_rows = sorted(map(tuple, before.collect()), key=repr)
+
+    # Simulate a crash after the batch was written but before it was committed: the
+    # restart replays the batch, which lands in a second attempt folder.
+    commits = sorted(os.listdir(os.path.join(ckpt, "commits")), key=lambda n: (len(n), n))
+    last = [c for c in commits if c.isdigit()][-1]
+    os.remove(os.path.join(ckpt, "commits", last))
+    start_scan_ingest(spark, str(src), table, ckpt).awaitTermination()
+
+    attempts = os.listdir(os.path.join(table, f"batch_id={last}"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+    after_rows = sorted(map(tuple, read_findings(spark, table).collect()), key=repr)
+    assert after_rows == before_rows

@@ -83,7 +83,9 @@ def test_scan_ingest_replayed_batch_adds_an_attempt_without_changing_results(spa
     # restart replays the batch, which lands in a second attempt folder.
     commits = sorted(os.listdir(os.path.join(ckpt, "commits")), key=lambda n: (len(n), n))
     last = [c for c in commits if c.isdigit()][-1]
-    os.remove(os.path.join(ckpt, "commits", last))
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
     start_scan_ingest(spark, str(src), table, ckpt).awaitTermination()
 
     attempts = os.listdir(os.path.join(table, f"batch_id={last}"))

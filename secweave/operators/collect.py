@@ -106,6 +106,13 @@ def chunked_join(
     return parts.groupBy(*keys).agg(*stage2, *final)
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other; the key columns appear once."""
+    renamed = right.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_j_{k}" for k in keys])
+
+
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Number all rows 1..n in ``order`` without pulling them into one partition.
 

@@ -6,10 +6,11 @@ aliases of one archive never leak into another.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions import issue_category
+from secweave.operators.collect import position_within
 from secweave.sources.code_archives import of_kind
 
 DEC = "decimal(9,6)"
@@ -317,13 +318,16 @@ def location() -> Column:
 
 
 def issue_listing(merged: DataFrame) -> DataFrame:
-    """Every unsuppressed issue's location and category, numbered per archive by category then location."""
+    """Every unsuppressed issue's location and category, numbered per archive by category then location.
+
+    Numbered by range partitioning over (archive, order), so an archive with most of
+    the issues is sorted by many tasks.
+    """
     rows = merged.where(~F.col("suppressed")).select("archive_id", "instance_id", location().alias("location"),
                                                      "category")
-    w = Window.partitionBy("archive_id").orderBy(
-        F.asc_nulls_last("category"), F.asc_nulls_last("location"), F.asc_nulls_last("instance_id")
-    )
-    return rows.withColumn("pos", F.row_number().over(w))
+    order = [F.asc_nulls_last("category"), F.asc_nulls_last("location"), F.asc_nulls_last("instance_id")]
+    numbered = position_within(rows, ["archive_id"], order, "pos")
+    return numbered.select("archive_id", "instance_id", "location", "category", F.col("pos").cast("int").alias("pos"))
 
 
 def sort_issue_listing(listing: DataFrame) -> DataFrame:

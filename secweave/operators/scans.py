@@ -70,28 +70,45 @@ def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False, chunk_lin
     the title.  Evidence keeps every row, repeats included, in line order; it is
     joined per range of ``chunk_lines`` lines first, so a title that fills most of a
     large export is sorted by many tasks, and the last step only orders the ranges.
-    Hosts and endpoints are reduced to distinct values before they are collected.
+    Hosts and endpoints are reduced to distinct values per slice before they are
+    collected.
     """
     keys = ["scan_file", "plugin_name"]
     r = with_host(rows)
     ep = endpoint_text()
+    # Slices follow line order, so first-seen distinct lists are built per slice and
+    # concatenated in slice order, keeping each value's first occurrence.
+    seen = F.array_sort(F.collect_list(F.struct("line_no", F.col("ip_address").alias("ip"), ep.alias("ep"))))
+
+    def across_slices(col: str):
+        ordered = F.array_sort(F.collect_list(F.struct("_chunk", F.col(col).alias("v"))))
+        return F.array_distinct(F.flatten(F.transform(ordered, lambda e: e["v"])))
+
     partial = [
         F.max("cvss3_base_score").alias("_max"),
         F.collect_set(F.struct("family", "description", "solution", "see_also")).alias("_variants"),
+        F.array_distinct(F.transform(seen, lambda e: e["ip"])).alias("_ips"),
+        F.array_distinct(F.transform(seen, lambda e: e["ep"])).alias("_eps"),
+    ]
+    final = [
+        F.max("_max").alias("_max"),
+        F.array_distinct(F.flatten(F.collect_list("_variants"))).alias("_variants"),
+        across_slices("_ips").alias("_ips"),
+        across_slices("_eps").alias("_eps"),
     ]
-    final = [F.max("_max").alias("_max"), F.array_distinct(F.flatten(F.collect_list("_variants"))).alias("_variants")]
     if with_test_ids:
         partial.append(F.collect_set(F.col("plugin_id").cast("string")).alias("_ids"))
         final.append(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("_ids"))
-    per_title = chunked_join(
+    g = chunked_join(
         r, keys, F.floor(F.col("line_no") / F.lit(chunk_lines)),
         F.struct("line_no", "ip_address", ep.alias("ep")),
         F.concat(ep, F.lit("\n"), blank_if_null("plugin_text")), "\n\n", "evidence", partial, final,
+    ).select(
+        "*",
+        F.array_join("_ips", ", ").alias("ips"),
+        F.array_join("_eps", ", ").alias("endpoints"),
+        F.size(F.array_compact("_ips")).alias("host_count"),
     )
-    hosts = first_seen_lists(
-        r, keys, {"ips": F.col("ip_address"), "endpoints": ep}, F.col("line_no"), counts={"host_count": "ips"}
-    )
-    g = per_title.join(hosts, keys)
     score = F.coalesce(F.col("_max"), F.lit(0.0)).cast("decimal(3,1)")
     out = (
         g.select(

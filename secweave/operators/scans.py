@@ -168,7 +168,9 @@ def recurring_scan_report(rows: DataFrame) -> DataFrame:
         final=[F.min("_o1").alias("_o"), F.sum("_n1").alias("row_count")],
         also={"affected_modules": (line, "\n")},
     )
-    cves = first_seen_lists(kept, ["plugin_name"], {"cves": F.col("cve")}, F.col("_o"))
+    # The earliest kept row of a (name, CVE) is its earliest row overall, so the raw rows
+    # give the same first-seen CVE order without a second de-duplication.
+    cves = first_seen_lists(rows, ["plugin_name"], {"cves": F.col("cve")}, row_order())
     return per_name.join(cves, "plugin_name", "left").select(
         "plugin_name",
         "hosts",

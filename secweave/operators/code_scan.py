@@ -6,7 +6,7 @@ aliases of one archive never leak into another.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secweave.functions import issue_category
@@ -351,6 +351,21 @@ def issue_details(merged: DataFrame, high_only: bool = False) -> DataFrame:
     )
 
 
+def priority_trend(counts: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per readable archive: active issues by priority, the upload's number within its project and the
+    change since the project's previous upload (null on a project's first upload).
+
+    ``counts`` has one row per archive, so the window orders one row per upload of a project.
+    """
+    cols = [p.lower() for p in PRIORITIES]
+    a = archives.select("archive_id", "project", F.col("uploaded_at").cast("timestamp").alias("uploaded_at"))
+    w = Window.partitionBy("project").orderBy("uploaded_at", "archive_id")
+    return counts.join(a, "archive_id").select(
+        "project", "archive_id", "uploaded_at", F.row_number().over(w).alias("upload_no"), *cols,
+        *[(F.col(c) - F.lag(c).over(w)).alias(f"change_{c}") for c in cols],
+    )
+
+
 def code_scan_summary(projects: DataFrame, merged: DataFrame) -> DataFrame:
     archives = projects.select("archive_id")
     return (

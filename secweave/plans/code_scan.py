@@ -84,6 +84,11 @@ def priority_counts(spark: SparkSession, base: str) -> DataFrame:
     return ops.priority_counts(ops.merged_issues(records), ops.readable_archives(records))
 
 
+def code_scan_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Active issues by priority per upload and the change since the project's previous upload."""
+    return ops.priority_trend(priority_counts(spark, base), read_table(spark, base, "code_archives"))
+
+
 def code_scan_report(spark: SparkSession, base: str) -> DataFrame:
     records = archive_records(spark, base)
     return ops.code_scan_summary(ops.code_projects(records), ops.merged_issues(records))

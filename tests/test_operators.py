@@ -197,3 +197,21 @@ def test_network_consolidation_same_for_any_slice_width(spark, data_dir):
         wide, narrow = op(findings), op(findings, slice_rows=2)
         assert wide.count() > 0
         assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+
+def test_priority_trend_differences_per_project(spark):
+    from secweave.operators.code_scan import priority_trend
+
+    counts = spark.createDataFrame(
+        [(1, 5, 1, 0, 2), (2, 3, 1, 4, 2), (3, 7, 0, 0, 0), (4, 1, 1, 1, 1), (5, 0, 0, 0, 9)],
+        "archive_id long, critical long, high long, medium long, low long",
+    )
+    t0 = dt.datetime(2026, 1, 5)
+    # Archive 5 shares its upload time with archive 2; the archive id breaks the tie.
+    archives = spark.createDataFrame(
+        [(1, "p", t0), (2, "p", t0 + dt.timedelta(days=3)), (3, "q", t0), (4, "p", t0 + dt.timedelta(days=9)),
+         (5, "p", t0 + dt.timedelta(days=3))],
+        "archive_id long, project string, uploaded_at timestamp",
+    )
+    got = {r.archive_id: (r.upload_no, r.change_critical, r.change_low) for r in priority_trend(counts, archives).collect()}
+    assert got == {1: (1, None, None), 2: (2, -2, 0), 5: (3, -3, 7), 4: (4, 1, -8), 3: (1, None, None)}

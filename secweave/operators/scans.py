@@ -151,13 +151,12 @@ def dedup_findings(rows: DataFrame) -> DataFrame:
 def recurring_scan_report(rows: DataFrame) -> DataFrame:
     """One row per finding name merged over many exports, with hosts, CVEs and affected modules."""
     kept = dedup_findings(rows).withColumn("_o", row_order())
-    pairs = kept.groupBy("plugin_name", "ip_address", "protocol", "port").agg(
-        F.min("_o").alias("_o"), F.count(F.lit(1)).alias("_n")
-    )
+    # After de-duplication a (name, host) holds one row per port and CVE, so its
+    # protocol/port list is collected directly, first-seen, without a per-port stage.
     pair_text = F.concat(blank_if_null("protocol"), F.lit("/"), blank_if_null(F.col("port").cast("string")))
-    per_host = pairs.groupBy("plugin_name", "ip_address").agg(
+    per_host = kept.groupBy("plugin_name", "ip_address").agg(
         F.min("_o").alias("_o"),
-        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
         F.array_distinct(sorted_values(F.collect_list(F.struct("_o", pair_text.alias("p"))), "p")).alias("_pairs"),
     )
     line = F.concat(blank_if_null("ip_address"), F.lit(" ("), F.array_join("_pairs", ", "), F.lit(")"))

@@ -15,6 +15,7 @@ from secweave.functions import (
     normalize_service,
     prefix_title,
     severity_band,
+    strip_ws,
 )
 from secweave.operators.collect import chunked_join, first_seen_lists, global_position, join_on_keys
 
@@ -153,6 +154,27 @@ def network_rollup(findings: DataFrame, scored_defs: DataFrame) -> DataFrame:
     )
 
 
+def exploitable_findings(findings: DataFrame, scored_defs: DataFrame) -> DataFrame:
+    """Per export and test whose definition in that export lists exploits or malware kits: the definition's
+    score and severity, whether exploits are known, the malware names, and distinct affected assets and endpoints.
+
+    Definitions, the small side, are filtered before the join; distinct counts are
+    partial aggregations over the findings.
+    """
+    malware = F.coalesce(F.array_compact("malware"), F.array())
+    has_exploit = F.coalesce(F.length(strip_ws("exploits")) > 0, F.lit(False))
+    d = scored_defs.where(has_exploit | (F.size(malware) > 0)).select(
+        "export_id", "test_id", "title", "score", "severity", has_exploit.alias("has_exploit"),
+        F.array_join(F.array_sort(F.array_distinct(malware)), ", ").alias("malware"),
+    )
+    reach = findings.groupBy("export_id", "test_id").agg(
+        F.count_distinct("address").alias("assets"), F.count_distinct("endpoint").alias("endpoints")
+    )
+    return reach.join(d, ["export_id", "test_id"]).select(
+        "export_id", "test_id", "title", "score", "severity", "has_exploit", "malware", "assets", "endpoints"
+    )
+
+
 def sort_by_ip(findings: DataFrame) -> DataFrame:
     """Global order by numeric IPv4 address (invalid addresses last), then export and seq."""
     keyed = findings.select("export_id", "seq", "address", ipv4_to_long("address").alias("_ip"))

@@ -111,6 +111,12 @@ def network_rollup(spark: SparkSession, base: str) -> DataFrame:
     return ops.network_rollup(_findings(records), ops.score_definitions(xml.vuln_defs(records)))
 
 
+def exploitable_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Tests found in an export whose definition lists exploits or malware kits, with their reach."""
+    records = network_records(spark, base)
+    return ops.exploitable_findings(_findings(records), ops.score_definitions(xml.vuln_defs(records)))
+
+
 def sort_by_ip(spark: SparkSession, base: str) -> DataFrame:
     return ops.sort_by_ip(network_findings(spark, base))
 

@@ -103,3 +103,26 @@ def test_ticket_payloads_and_plan_match_python(spark, data_dir):
     plan = tickets.ticket_plan(payloads, tickets.open_tickets(read_table(spark, base, "tickets"))).collect()
     assert sorted((r.key, r.summary) for r in plan if r.action == "update") == want_updates
     assert sorted((r.summary for r in plan if r.action == "create"), key=_nk) == want_creates
+
+
+def test_exploitable_findings_match_python(spark, data_dir):
+    from secweave.plans.network import exploitable_findings, read_vuln_defs
+
+    base = f"{data_dir}/sf0.01"
+    defs = {}
+    for d in read_vuln_defs(spark, base).collect():
+        exploit = bool(d.exploits and d.exploits.strip())
+        kits = sorted({m for m in (d.malware or []) if m is not None})
+        if exploit or kits:
+            defs[(d.export_id, d.test_id)] = (exploit, ", ".join(kits))
+    reach = defaultdict(lambda: (set(), set()))
+    for r in network_findings(spark, base).collect():
+        assets, endpoints = reach[(r.export_id, r.test_id)]
+        if r.address is not None:
+            assets.add(r.address)
+        if r.endpoint is not None:
+            endpoints.add(r.endpoint)
+    want = {k: (*defs[k], len(a), len(e)) for k, (a, e) in reach.items() if k in defs}
+    got = {(r.export_id, r.test_id): (r.has_exploit, r.malware, r.assets, r.endpoints)
+           for r in exploitable_findings(spark, base).collect()}
+    assert want and got == want

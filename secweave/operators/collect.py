@@ -61,12 +61,14 @@ def first_seen_lists(
         F.array_join(sorted_values(F.collect_list(F.struct("_o", "_value")), "_value"), sep).alias("_joined"),
         F.count(F.lit(1)).alias("_count"),
     )
-    return lists.groupBy(*keys).agg(
-        *[F.coalesce(F.max(F.when(F.col("_name") == n, F.col("_joined"))), F.lit("")).alias(n) for n in names],
-        *[
-            F.coalesce(F.max(F.when(F.col("_name") == n, F.col("_count"))), F.lit(0)).alias(out)
-            for out, n in (counts or {}).items()
-        ],
+    # One (column, list) entry per value column and key: a map collected by a hash-based aggregate.
+    folded = lists.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("_name", F.struct("_joined", "_count")))).alias("_m")
+    )
+    return folded.select(
+        *keys,
+        *[F.coalesce(F.col("_m")[n]["_joined"], F.lit("")).alias(n) for n in names],
+        *[F.coalesce(F.col("_m")[n]["_count"], F.lit(0)).alias(out) for out, n in (counts or {}).items()],
     )
 
 
@@ -106,13 +108,6 @@ def chunked_join(
     return parts.groupBy(*keys).agg(*stage2, *final)
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null keys match each other; the key columns appear once."""
-    renamed = right.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_j_{k}" for k in keys])
-
-
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Number all rows 1..n in ``order`` without pulling them into one partition.
 

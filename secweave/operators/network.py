@@ -17,11 +17,9 @@ from secweave.functions import (
     severity_band,
     strip_ws,
 )
-from secweave.operators.collect import chunked_join, first_seen_lists, global_position, join_on_keys
+from secweave.operators.collect import global_position
 
 SERVICE_KEY = ["export_id", "asset_type", "service", "test_id"]
-# Records per slice when endpoint lists and evidence blocks are joined slice by slice.
-SLICE_ROWS = 4096
 
 
 def network_findings(host_tests: DataFrame, service_tests: DataFrame) -> DataFrame:
@@ -41,58 +39,62 @@ def network_findings(host_tests: DataFrame, service_tests: DataFrame) -> DataFra
     )
 
 
-def _evidence_groups(findings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Per (export, asset type, service, test, evidence): endpoints in seq order (repeats kept), first seq, rows.
+def _evidence_groups(findings: DataFrame) -> DataFrame:
+    """Per (export, asset type, service, test, evidence): endpoints in seq order, first seq, row count.
 
-    Endpoints are joined per seq slice first, so a test seen on most endpoints of a
-    large export is assembled by many tasks.
+    A network export is parsed whole by one task, so these groups, all inside one
+    export, never hold more than that task already held; one aggregation suffices.
     """
-    return chunked_join(
-        findings, [*SERVICE_KEY, "evidence"], F.floor(F.col("seq") / F.lit(slice_rows)), F.struct("seq", "endpoint"),
-        F.col("endpoint"), "\n", "endpoints",
-        partial=[F.min("seq").alias("_f"), F.count(F.lit(1)).alias("_c")],
-        final=[F.min("_f").alias("_first"), F.sum("_c").alias("n")],
+    return findings.groupBy(*SERVICE_KEY, "evidence").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "endpoint"))).alias("_eps"),
+        F.min("seq").alias("_first"),
+        F.count(F.lit(1)).alias("n"),
     )
 
 
 def group_by_evidence(findings: DataFrame) -> DataFrame:
     """Endpoints that showed identical evidence for one test, in seq order, repeats kept."""
-    return _evidence_groups(findings).select(*SERVICE_KEY, "evidence", "endpoints", "n")
-
-
-def consolidate_by_service(findings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Per (export, asset type, service, test): evidence blocks with their endpoints, and all endpoints.
-
-    Blocks follow the first seq of their evidence; all endpoints are distinct, in
-    first-seen order, reduced to one entry per endpoint before they are collected.
-    """
-    g = _evidence_groups(findings, slice_rows)
-    block = F.concat(blank_if_null("evidence"), F.lit("\n"), F.col("endpoints"))
-    blocks = chunked_join(
-        g, SERVICE_KEY, F.floor(F.col("_first") / F.lit(slice_rows)), F.col("_first"), block, "\n\n", "blocks",
-        partial=[F.sum("n").alias("_n")], final=[F.sum("_n").alias("n")],
+    g = _evidence_groups(findings)
+    return g.select(*SERVICE_KEY, "evidence",
+                    F.array_join(F.transform("_eps", lambda e: e["endpoint"]), "\n").alias("endpoints"), "n")
+
+
+def consolidate_by_service(findings: DataFrame) -> DataFrame:
+    """Per (export, asset type, service, test): evidence blocks with their endpoints, and all endpoints."""
+    g = _evidence_groups(findings)
+    block = F.concat(blank_if_null("evidence"), F.lit("\n"),
+                     F.array_join(F.transform("_eps", lambda e: e["endpoint"]), "\n"))
+    s = g.groupBy(*SERVICE_KEY).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_first").alias("k"), block.alias("b")))).alias("_blocks"),
+        F.array_sort(F.flatten(F.collect_list("_eps"))).alias("_all"),
+        F.sum("n").alias("n"),
     )
-    everyone = first_seen_lists(
-        findings, SERVICE_KEY, {"all_endpoints": F.col("endpoint")}, F.struct("seq", "endpoint"), "\n"
+    return s.select(
+        *SERVICE_KEY,
+        F.array_join(F.transform("_blocks", lambda e: e["b"]), "\n\n").alias("blocks"),
+        F.array_join(F.array_distinct(F.transform("_all", lambda e: e["endpoint"])), "\n").alias("all_endpoints"),
+        "n",
     )
-    return join_on_keys(blocks, everyone, SERVICE_KEY).select(*SERVICE_KEY, "blocks", "all_endpoints", "n")
-
 
-def consolidate_by_test(findings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Per (export, test): ``Test Output for [endpoints]:`` blocks per distinct evidence, and the host list.
 
-    Endpoint and host lists are distinct and first-seen, reduced to one entry per value
-    before collecting; the blocks are joined per slice of their first seq.
-    """
-    key = ["export_id", "test_id"]
-    order = F.struct("seq", "endpoint", "address")
-    eps = first_seen_lists(findings, [*key, "evidence"], {"_eps": F.col("endpoint")}, order, ", ")
-    firsts = findings.groupBy(*key, "evidence").agg(F.min("seq").alias("_first"))
-    g = join_on_keys(firsts, eps, [*key, "evidence"])
-    block = F.concat(F.lit("Test Output for ["), F.col("_eps"), F.lit("]: \n"), blank_if_null("evidence"), F.lit("\n"))
-    blocks = chunked_join(g, key, F.floor(F.col("_first") / F.lit(slice_rows)), F.col("_first"), block, "\n", "output")
-    hosts = first_seen_lists(findings, key, {"hosts": F.col("address")}, order, ", ")
-    return join_on_keys(blocks, hosts, key).select(*key, "output", "hosts")
+def consolidate_by_test(findings: DataFrame) -> DataFrame:
+    """Per (export, test): ``Test Output for [endpoints]:`` blocks per distinct evidence, and the host list."""
+    g = findings.groupBy("export_id", "test_id", "evidence").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "endpoint", "address"))).alias("_e"),
+        F.min("seq").alias("_first"),
+    )
+    eps = F.array_join(F.array_distinct(F.transform("_e", lambda e: e["endpoint"])), ", ")
+    block = F.concat(F.lit("Test Output for ["), eps, F.lit("]: \n"), blank_if_null("evidence"), F.lit("\n"))
+    t = g.groupBy("export_id", "test_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_first").alias("k"), block.alias("b")))).alias("_blocks"),
+        F.array_sort(F.flatten(F.collect_list("_e"))).alias("_all"),
+    )
+    return t.select(
+        "export_id",
+        "test_id",
+        F.array_join(F.transform("_blocks", lambda e: e["b"]), "\n").alias("output"),
+        F.array_join(F.array_distinct(F.transform("_all", lambda e: e["address"])), ", ").alias("hosts"),
+    )
 
 
 def convert_definitions(defs: DataFrame) -> DataFrame:

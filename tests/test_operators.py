@@ -188,17 +188,6 @@ def test_position_within_numbers_each_key_from_one(spark):
     assert got == want
 
 
-def test_network_consolidation_same_for_any_slice_width(spark, data_dir):
-    from secweave.operators import network
-    from secweave.plans.network import network_findings
-
-    findings = network_findings(spark, f"{data_dir}/sf0.01")
-    for op in (network.consolidate_by_service, network.consolidate_by_test):
-        wide, narrow = op(findings), op(findings, slice_rows=2)
-        assert wide.count() > 0
-        assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
-
-
 def test_priority_trend_differences_per_project(spark):
     from secweave.operators.code_scan import priority_trend
 

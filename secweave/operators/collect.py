@@ -1,9 +1,11 @@
-"""Ordered collection primitives shared by the consolidation operators.
+"""Ordered collection and numbering primitives shared by the operators.
 
 Spark aggregates carry no row order, so every "first seen" or "in file order"
 list is built from an explicit order column.  Distinct values are reduced with
-a partial (map-side) aggregate *before* the list is collected, so a hot key
-only ever collects one entry per distinct value, never one per input row.
+a partial (map-side) aggregate *before* a list is collected, and lists that keep
+every row are joined per slice of their order first, so no task sorts a whole hot
+key.  Numbering and "previous row" steps range-partition or slice their keys
+instead of using a window over a whole key.
 """
 
 from __future__ import annotations
@@ -96,8 +98,9 @@ def chunked_join(
     texts = {name: (text, sep), **(also or {})}
     stage1, stage2 = [], []
     for i, (out, (t, s)) in enumerate(texts.items()):
+        entries = F.collect_list(F.struct(order.alias("k"), t.alias("t")))
         stage1 += [
-            F.array_join(sorted_values(F.collect_list(F.struct(order.alias("k"), t.alias("t"))), "t"), s).alias(f"_slice_text{i}"),
+            F.array_join(sorted_values(entries, "t"), s).alias(f"_slice_text{i}"),
             F.count(t).alias(f"_slice_count{i}"),
         ]
         part = F.when(F.col(f"_slice_count{i}") > 0, F.col(f"_slice_text{i}"))

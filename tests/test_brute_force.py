@@ -126,3 +126,61 @@ def test_exploitable_findings_match_python(spark, data_dir):
     got = {(r.export_id, r.test_id): (r.has_exploit, r.malware, r.assets, r.endpoints)
            for r in exploitable_findings(spark, base).collect()}
     assert want and got == want
+
+
+def test_code_scan_counts_match_python(spark, data_dir):
+    from secweave.operators import code_scan as cs
+    from secweave.plans.code_scan import archive_records
+
+    records = archive_records(spark, f"{data_dir}/sf0.01")
+    merged = [r.asDict() for r in cs.merged_issues(records).collect()]
+    archives = [r.archive_id for r in cs.readable_archives(records).collect()]
+    assert archives
+    for archive in archives:
+        rows = [r for r in merged if r["archive_id"] == archive]
+        nai = [r["analysis"] == cs.NOT_AN_ISSUE for r in rows]
+        active = [not r["removed"] and not n and not r["suppressed"] for r, n in zip(rows, nai)]
+        want_totals = (len(rows), sum(r["removed"] for r in rows), sum(nai), sum(r["suppressed"] for r in rows),
+                       sum(r["removed"] for r in rows))
+        want_prio = tuple(sum(1 for r, a in zip(rows, active) if a and r["priority"] == p) for p in cs.PRIORITIES)
+        t = cs.issue_totals(cs.merged_issues(records), cs.readable_archives(records)).where(f"archive_id = {archive}").first()
+        p = cs.priority_counts(cs.merged_issues(records), cs.readable_archives(records)).where(
+            f"archive_id = {archive}").first()
+        assert (t.total, t.hidden, t.nai, t.suppressed, t.removed) == want_totals
+        assert (p.critical, p.high, p.medium, p.low) == want_prio
+
+
+def test_network_rollup_and_definition_coverage_match_python(spark, data_dir):
+    from secweave.plans.network import definition_coverage, network_records, network_rollup
+    from secweave.sources import xml_exports
+
+    base = f"{data_dir}/sf0.01"
+    rows = [r.asDict() for r in network_findings(spark, base).collect()]
+    scored = network.score_definitions(xml_exports.vuln_defs(network_records(spark, base))).collect()
+    defs = {}
+    for d in scored:
+        if d.test_id not in defs or d.export_id < defs[d.test_id][0]:
+            defs[d.test_id] = (d.export_id, d.title, d.score, d.severity)
+    reach = defaultdict(lambda: (set(), set(), set()))
+    for r in rows:
+        a, e, x = reach[r["test_id"]]
+        if r["address"] is not None:
+            a.add(r["address"])
+        if r["endpoint"] is not None:
+            e.add(r["endpoint"])
+        x.add(r["export_id"])
+    want = {t: (defs[t][1], defs[t][2], defs[t][3], len(a), len(e), len(x)) for t, (a, e, x) in reach.items() if t in defs}
+    got = {r.test_id: (r.title, r.score, r.severity, r.assets, r.endpoints, r.exports)
+           for r in network_rollup(spark, base).collect()}
+    assert want and got == want
+
+    defined = {(d.export_id, d.test_id) for d in scored}
+    missing = defaultdict(lambda: [0, set()])
+    for r in rows:
+        if (r["export_id"], r["test_id"]) not in defined:
+            m = missing[(r["export_id"], r["test_id"])]
+            m[0] += 1
+            if r["address"] is not None:
+                m[1].add(r["address"])
+    got = {(r.export_id, r.test_id): (r.rows, r.assets) for r in definition_coverage(spark, base).collect()}
+    assert got == {k: (n, len(a)) for k, (n, a) in missing.items()}

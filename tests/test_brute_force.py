@@ -184,3 +184,43 @@ def test_network_rollup_and_definition_coverage_match_python(spark, data_dir):
                 m[1].add(r["address"])
     got = {(r.export_id, r.test_id): (r.rows, r.assets) for r in definition_coverage(spark, base).collect()}
     assert got == {k: (n, len(a)) for k, (n, a) in missing.items()}
+
+
+def test_hide_rules_match_python(spark, data_dir):
+    from secweave.operators import code_scan as cs
+    from secweave.plans.code_scan import archive_records
+
+    records = archive_records(spark, f"{data_dir}/sf0.01")
+    merged = cs.merged_issues(records)
+    rules = [r.asDict() for r in cs.hide_rules(records).collect()]
+    aliases = [r.asDict() for r in cs.field_aliases(records).collect()]
+    list_names = {(a["archive_id"], a["name"]) for a in aliases}
+    enabled_sets = defaultdict(list)
+    for r in rules:
+        if r["enabled"]:
+            enabled_sets[r["archive_id"]].append(r["filter_set"])
+    active = [r for r in rules if enabled_sets.get(r["archive_id"]) and r["filter_set"] == min(enabled_sets[r["archive_id"]])
+              and r["action"] == cs.HIDE_ACTION]
+    want = {}
+    for issue in merged.collect():
+        values = defaultdict(list)
+        for f in cs.ISSUE_FIELDS:
+            if issue[f] is not None:
+                values[f].append(str(issue[f]))
+        for k, v in (issue["metadata"] or {}).items():
+            if v is not None:
+                values[k].append(v)
+        hidden = False
+        for r in active:
+            if r["archive_id"] != issue["archive_id"] or r["field"] is None:
+                continue
+            field = cs.ALIAS_FIELD if (r["archive_id"], r["field"]) in list_names else r["field"]
+            needle = (r["needle"] or "").lower()
+            for v in values.get(field, []):
+                hit = needle in v.lower()
+                if hit != bool(r["negated"]):
+                    hidden = True
+        want[(issue["archive_id"], issue["instance_id"])] = hidden
+    got = {(r.archive_id, r.instance_id): r.hidden
+           for r in cs.apply_hide_rules(merged, cs.hide_rules(records), cs.field_aliases(records)).collect()}
+    assert any(want.values()) and got == want

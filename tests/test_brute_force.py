@@ -244,3 +244,40 @@ def test_comparison_report_items_match_python(spark, data_dir):
     want = {k: (i + 1, *counts[k]) for i, k in enumerate(order)}
     got = {(r.title, r.service): (r.number, r.before, r.after) for r in cloud.comparison_report_items(checks).collect()}
     assert got == want
+
+
+def test_sort_by_ip_and_issue_listing_numbering_match_python(spark, data_dir):
+    import ipaddress
+
+    from secweave.operators import code_scan as cs
+    from secweave.plans.code_scan import archive_records
+
+    base = f"{data_dir}/sf0.01"
+    rows = [r.asDict() for r in network_findings(spark, base).collect()]
+
+    def ip_number(a):
+        # Leading zeros and other spellings that Python's parser refuses count as invalid, as in the query.
+        try:
+            return int(ipaddress.IPv4Address(a)) if a is not None else None
+        except ValueError:
+            return None
+
+    ordered = sorted(rows, key=lambda r: (ip_number(r["address"]) is None, ip_number(r["address"]) or 0,
+                                          r["export_id"], r["seq"]))
+    want = {(r["export_id"], r["seq"], r["address"]): i + 1 for i, r in enumerate(ordered)}
+    got = {(r.export_id, r.seq, r.address): r.pos for r in network.sort_by_ip(network_findings(spark, base)).collect()}
+    assert got == want
+
+    records = archive_records(spark, base)
+    merged = [r.asDict() for r in cs.merged_issues(records).collect() if not r.suppressed]
+    want = {}
+    for archive in {r["archive_id"] for r in merged}:
+        def loc(r):
+            return None if r["short_file"] is None or r["line"] is None else f"{r['short_file']}:{r['line']}"
+        items = sorted((r for r in merged if r["archive_id"] == archive),
+                       key=lambda r: (r["category"] is None, r["category"] or "", loc(r) is None, loc(r) or "",
+                                      r["instance_id"] is None, r["instance_id"] or ""))
+        want.update({(archive, r["instance_id"]): (i + 1, loc(r), r["category"]) for i, r in enumerate(items)})
+    got = {(r.archive_id, r.instance_id): (r.pos, r.location, r.category)
+           for r in cs.issue_listing(cs.merged_issues(records)).collect()}
+    assert got == want

@@ -281,3 +281,36 @@ def test_sort_by_ip_and_issue_listing_numbering_match_python(spark, data_dir):
     got = {(r.archive_id, r.instance_id): (r.pos, r.location, r.category)
            for r in cs.issue_listing(cs.merged_issues(records)).collect()}
     assert got == want
+
+
+def test_cloud_findings_and_outline_match_python(spark, data_dir):
+    import json
+
+    from secweave.sources import cloud_json
+
+    base = f"{data_dir}/sf0.01"
+    reports = read_table(spark, base, "cloud_reports")
+    want, bad = [], set()
+    for rep in reports.collect():
+        start = rep.body.find("{") if rep.body is not None else -1
+        try:
+            doc = json.loads(rep.body[start:]) if start >= 0 else None
+        except ValueError:
+            doc = None
+        if doc is None:
+            bad.add(rep.report_id)
+            continue
+        for service, s in (doc.get("services") or {}).items():
+            for finding, f in (s.get("findings") or {}).items():
+                for pos, item in enumerate(f.get("items") or []):
+                    want.append((rep.report_id, rep.account, service, finding, f.get("description"), f.get("level"),
+                                 f.get("rationale"), f.get("flagged_items"), pos, item))
+    got = [tuple(r) for r in cloud_json.read_cloud_findings(reports).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert {r.report_id for r in cloud_json.quarantined_reports(reports).collect()} == bad
+
+    outline = {(r.report_id, r.service, r.finding, r.item_pos): (r.description, r.rationale, r.item)
+               for r in cloud.outline_items(cloud_json.read_cloud_findings(reports)).collect()}
+    for rid, _, service, finding, desc, _, rationale, _, pos, item in want:
+        shown = (desc, None if rationale is None else rationale.replace(RATIONALE_HEADER, "")) if pos == 0 else (None, None)
+        assert outline[(rid, service, finding, pos)] == (*shown, item)

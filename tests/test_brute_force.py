@@ -314,3 +314,25 @@ def test_cloud_findings_and_outline_match_python(spark, data_dir):
     for rid, _, service, finding, desc, _, rationale, _, pos, item in want:
         shown = (desc, None if rationale is None else rationale.replace(RATIONALE_HEADER, "")) if pos == 0 else (None, None)
         assert outline[(rid, service, finding, pos)] == (*shown, item)
+
+
+def test_upsert_issues_match_python(spark, data_dir):
+    from secweave.operators import code_scan as cs
+    from secweave.plans.code_scan import archive_records
+
+    records = archive_records(spark, f"{data_dir}/sf0.01")
+    live = cs.attach_audit(cs.attach_rule_metadata(cs.code_issues(records), cs.code_rules(records)), cs.code_audits(records))
+    winners = {}
+    for r in live.collect():
+        key = (r.archive_id, r.instance_id)
+        if key not in winners or (0, r.seq) > winners[key][0]:
+            winners[key] = ((0, r.seq), (False, r.suppressed, r.analysis, r.kingdom, r.type, r.subtype, r.short_file, r.line))
+    for r in cs.removed_issues(records).collect():
+        key = (r.archive_id, r.instance_id)
+        if key not in winners or (1, r.seq) > winners[key][0]:
+            winners[key] = ((1, r.seq), (True, False, None, r.kingdom, r.type, r.subtype, r.short_file, r.line))
+    got = {(r.archive_id, r.instance_id): (r.removed, r.suppressed, r.analysis, r.kingdom, r.type, r.subtype,
+                                           r.short_file, r.line)
+           for r in cs.upsert_issues(live, cs.removed_issues(records)).collect()}
+    assert any(v[1][0] for v in winners.values())
+    assert got == {k: v for k, (_, v) in winners.items()}

@@ -62,7 +62,9 @@ def endpoint_text(host: str = "ip_address", port: str = "port", protocol: str =
     )
 
 
-def consolidate_by_title(rows: DataFrame, with_test_ids: bool = False, chunk_lines: int = EVIDENCE_CHUNK_LINES) -> DataFrame:
+def consolidate_by_title(
+    rows: DataFrame, with_test_ids: bool = False, chunk_lines: int = EVIDENCE_CHUNK_LINES
+) -> DataFrame:
     """One ranked report row per (export file, vulnerability title).
 
     All aggregates are computed per (scan_file, plugin_name) and repeated on every

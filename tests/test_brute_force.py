@@ -97,7 +97,8 @@ def test_ticket_payloads_and_plan_match_python(spark, data_dir):
     assert got == want
 
     ticket_rows = [r.asDict() for r in read_table(spark, base, "tickets").collect()]
-    open_ = [t for t in ticket_rows if t["project"] == tickets.DEFAULT_PROJECT and t["status"] not in tickets.CLOSED_STATUSES]
+    open_ = [t for t in ticket_rows
+             if t["project"] == tickets.DEFAULT_PROJECT and t["status"] not in tickets.CLOSED_STATUSES]
     want_updates = sorted((t["key"], d) for d in want for t in open_ if t["summary"] == d)
     want_creates = sorted((d for d in want if not any(t["summary"] == d for t in open_)), key=_nk)
     plan = tickets.ticket_plan(payloads, tickets.open_tickets(read_table(spark, base, "tickets"))).collect()
@@ -169,7 +170,8 @@ def test_network_rollup_and_definition_coverage_match_python(spark, data_dir):
         if r["endpoint"] is not None:
             e.add(r["endpoint"])
         x.add(r["export_id"])
-    want = {t: (defs[t][1], defs[t][2], defs[t][3], len(a), len(e), len(x)) for t, (a, e, x) in reach.items() if t in defs}
+    want = {t: (defs[t][1], defs[t][2], defs[t][3], len(a), len(e), len(x))
+            for t, (a, e, x) in reach.items() if t in defs}
     got = {r.test_id: (r.title, r.score, r.severity, r.assets, r.endpoints, r.exports)
            for r in network_rollup(spark, base).collect()}
     assert want and got == want

@@ -338,3 +338,20 @@ def test_upsert_issues_match_python(spark, data_dir):
            for r in cs.upsert_issues(live, cs.removed_issues(records)).collect()}
     assert any(v[1][0] for v in winners.values())
     assert got == {k: v for k, (_, v) in winners.items()}
+
+
+def test_network_views_bundle_reads_back(spark, data_dir, tmp_path):
+    from secweave.plans.network import run_network_scan_views
+
+    base = f"{data_dir}/sf0.001"
+    folder = run_network_scan_views(spark, base, str(tmp_path / "views"))
+    findings = network_findings(spark, base)
+    expected = {
+        "raw": findings.count(),
+        "per_service": network.consolidate_by_service(findings).count(),
+        "per_test": network.consolidate_by_test(findings).count(),
+    }
+    for name, rows in expected.items():
+        back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{folder}/{name}")
+        assert back.count() == rows, name
+        assert "export_id" in back.columns

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from secweave.llm.arrow import adam, annotate, segments
-from secweave.llm.words import split_words
+from secweave.llm.words import chunks, split_words
 
 #: Words per passage; the last passage of a text may be shorter.
 PASSAGE_WORDS = 64
@@ -37,7 +37,7 @@ def _passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and the first passage of each text."""
     words = split_words(column, lower=False)
     if not len(words.starts):
-        return np.zeros((0, len(_CLASSES[0]) + 5)), np.zeros(len(column) + 1, np.int64)
+        return np.zeros((0, _CLASSES.shape[1] + 5)), np.zeros(len(column) + 1, np.int64)
     rows = words.rows
     place = (np.arange(len(rows)) - words.offsets[:-1][rows]) // PASSAGE_WORDS
     first = np.ones(len(rows), bool)
@@ -91,12 +91,13 @@ class QualityModel:
         return {"x": x, "h": h, "v": v, "u": u, "a": weight, "z": z, "score": score}
 
 
-def fit_quality(sample: pa.Table, width: int = 12, steps: int = 250, seed: int = 3) -> QualityModel:
+def fit_quality(sample: pa.Table, width: int = 12, steps: int = 150, seed: int = 3) -> QualityModel:
     """Fit on whole labelled texts (columns text, label "0"/"1"); an empty sample gives a model that scores 0.5."""
     sample = sample.combine_chunks()
-    texts = sample.column("text").combine_chunks() if len(sample) else pa.array([], pa.string())
     y = (sample.column("label").to_numpy(zero_copy_only=False).astype(str) == "1").astype(float)
-    x, offsets = _passages(texts)
+    parts = [_passages(part.column("text")) for batch in sample.to_batches() for part in chunks(batch, "text")]
+    x = np.concatenate([np.zeros((0, _CLASSES.shape[1] + 5)), *(features for features, _ in parts)])
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(o) for _, o in parts)]))]).astype(np.int64)
     rng = np.random.default_rng(seed)
     k = x.shape[1]
     p = {

@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 
 #: Labelled texts that a classifier is fitted on, at most.
-TRAINING_TEXTS = 10_000
+TRAINING_TEXTS = 8_000
 
 
 def _fold(divisor: int) -> Column:
@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document as its passages show it."""
     docs, labels = _table(spark, base, "documents").select("doc_id", "text"), _table(spark, base, "labels")
-    model = passage_quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_TEXTS, _fold(5) != 0))
+    model = passage_quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_TEXTS // 2, _fold(5) != 0))
     return _scored(passage_quality.score_quality(docs, model, keep_text=False), 0.3)
 
 

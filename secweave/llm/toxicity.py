@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from secweave.llm.arrow import adam, annotate, segments
-from secweave.llm.words import split_words, text_bytes
+from secweave.llm.words import chunks, split_words, text_bytes
 
 _BYTES = np.arange(256)
 _LETTERS = ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
@@ -42,7 +42,7 @@ class ToxicityModel:
     bias: float
 
 
-def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 4.0, min_texts: int = 4) -> ToxicityModel:
+def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 6.0, min_texts: int = 4) -> ToxicityModel:
     """Fit on whole labelled texts (columns text, label "0"/"1").
 
     Only words that at least ``min_texts`` toxic texts hold, and ``evidence`` standard deviations more of them
@@ -53,18 +53,25 @@ def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 4.0, min_
     y = sample.column("label").to_numpy(zero_copy_only=False).astype(str) == "1"
     if not len(y) or y.all() or not y.any():
         return ToxicityModel(np.zeros(1 << _BITS), 20.0 if len(y) and y.all() else -20.0)
-    features, starts, owner, words = _sentences(sample.column("text").combine_chunks())
-    seen = np.unique(words.rows * (1 << _BITS) + features)
-    row, seen = seen >> _BITS, seen & ((1 << _BITS) - 1)
-    texts, toxic = (np.bincount(seen[k], minlength=1 << _BITS) for k in (slice(None), y[row]))
+    features, sentences, owner, texts, toxic, done, told = [], [], [], 0, 0, 0, 0
+    for part in (part for batch in sample.to_batches() for part in chunks(batch, "text")):
+        found, starts, rows, words = _sentences(part.column("text"))
+        held = np.unique(words.rows * (1 << _BITS) + found)
+        held, marked = held & ((1 << _BITS) - 1), y[done + (held >> _BITS)]
+        texts = texts + np.bincount(held, minlength=1 << _BITS)
+        toxic = toxic + np.bincount(held[marked], minlength=1 << _BITS)
+        features.append(found.astype(np.int32))
+        sentences.append((told + np.repeat(np.arange(len(rows)), np.diff(starts))).astype(np.int32))
+        owner.append(done + rows)
+        done, told = done + len(part), told + len(rows)
+    features, sentences, owner = (np.concatenate(x) for x in (features, sentences, owner))
     # Words that toxic texts hold far more often than chance would have it.
     expected = texts * y.mean()
     known = (toxic >= min_texts) & (toxic - expected > evidence * np.sqrt(expected + 1))
     ids = np.cumsum(known) - 1
     used = known[features]
-    sentence = np.repeat(np.arange(len(owner)), np.diff(starts))[used]
-    feature = ids[features[used]]
-    order = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(y)))])
+    sentence, feature = sentences[used], ids[features[used]]
+    order = np.searchsorted(owner, np.arange(len(y) + 1))
     balance = np.where(y, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     p = {"w": np.zeros(int(known.sum())), "b": np.array([-7.0])}
 
@@ -72,7 +79,7 @@ def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 4.0, min_
         z = p["b"][0] + np.bincount(sentence, p["w"][feature], len(owner))
         total = np.clip(segments(order, np.logaddexp(0, z)), 1e-9, 50)
         slope = balance * np.where(y, -1 / np.expm1(total), 1.0) / len(y)
-        dz = slope[owner] / (1 + np.exp(-z))
+        dz = slope[owner] / (1 + np.exp(-np.maximum(z, -500)))
         return {"w": np.bincount(feature, dz[sentence], len(p["w"])), "b": np.array([dz.sum()])}
 
     adam(p, gradients, steps, 0.3)
@@ -93,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
         z = model.bias + segments(starts, model.weights[features])
         order = np.searchsorted(owner, np.arange(len(column) + 1))
         score = -np.expm1(-segments(order, np.logaddexp(0, z)))
-        p = 1 / (1 + np.exp(-z))
+        p = 1 / (1 + np.exp(-np.maximum(z, -500)))
         bad = np.flatnonzero(p >= threshold)
         chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
         origin = chars[text_bytes(column)[1]]

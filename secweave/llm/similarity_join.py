@@ -108,9 +108,11 @@ def describe_sets(docs: DataFrame, text: str, n: int, percent: int, rarity: Rari
         order = np.lexsort((grams, spread, common, rows))
         needed = sizes - -(-percent * sizes // 100) + 1
         prefix = order[np.arange(len(rows)) - offsets[:-1][rows] < needed[rows]]
-        # Similar sets differ in size by at most one class, so they share a key of the lower or the upper one.
+        # Similar sets differ in size by at most one level, so both have keys of the lower or of the upper one.
+        # The last bit of a key tells whether its level is odd.
         level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(percent / 100) / 1.0001).astype(np.uint64)[rows[prefix]]
-        keys = np.stack([mix(grams[prefix] * np.uint64(3) + level), mix(grams[prefix] * np.uint64(3) + level + np.uint64(1))], 1).ravel()
+        one = np.uint64(1)
+        keys = np.stack([mix(grams[prefix] * np.uint64(3) + at) & ~one | at & one for at in (level, level + one)], 1).ravel()
         starts = 2 * np.searchsorted(rows[prefix], np.arange(len(sizes) + 1))
         signature = (running[offsets[1:]] - running[offsets[:-1]]).view(np.int64)
         return [pa.array(sizes, pa.int64()), pa.array(signature), _lists(keys, starts)]
@@ -214,17 +216,21 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     members = filled.select("id", "signature", "n_shingles").join(classes, ["signature", "n_shingles"]).select("id", "class").distinct().checkpoint()
 
     first = filled.join(members.where("id = class").select("id"), "id", "left_semi")
-    keyed = first.select("id", F.explode("keys").alias("key"))
-    meeting = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub <> other").select("key", "hub").checkpoint()
-    candidates = keyed.join(broadcast_up_to(meeting, _BROADCAST_ROWS), "key").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    clusters = connected_components(candidates).withColumnRenamed("node", "id").withColumnRenamed("component", "cluster")
-    sizes = described.select("id", "n_shingles").join(clusters, "id").dropDuplicates(["id"]).checkpoint()
+    # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
+    keyed = first.select("id", F.explode("keys").alias("key")).select((F.col("id") * 2 + F.col("key").bitwiseAND(1)).alias("node"), "key")
+    meeting = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub").checkpoint()
+    candidates = keyed.join(broadcast_up_to(meeting, _BROADCAST_ROWS), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("id"), F.col("component").alias("cluster"))
+    sizes = filled.select("id", "n_shingles").distinct().join(clusters, "id").checkpoint()
     totals = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("grams"))
     blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("grams") / BLOCK_GRAMS)).cast("int")
-    wanted = sizes.join(totals.select("cluster", blocks.alias("blocks")), "cluster").select("id", "cluster", "blocks")
-
-    texts = docs.join(broadcast_up_to(wanted.checkpoint(), _BROADCAST_ROWS), "id")
+    wanted = (
+        sizes.join(totals.select("cluster", blocks.alias("blocks")), "cluster")
+        .groupBy("id").agg(F.collect_list(F.struct("cluster", "blocks")).alias("clusters")).checkpoint()
+    )
+    texts = docs.join(broadcast_up_to(wanted, _BROADCAST_ROWS), "id")
     sets = annotate(texts, "text", "grams array<bigint>", lambda column: [_lists(*_sets(column, n)[:2])], ("text",))
+    sets = sets.select("id", "grams", F.explode("clusters").alias("_c")).select("id", "grams", "_c.*")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own), F.greatest(k, own))))
     paired = sets.select("id", "grams", "cluster", pair.alias("_pair")).select(

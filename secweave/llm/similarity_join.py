@@ -30,6 +30,8 @@ _WORD_BITS, _GRAM_BITS = 16, 22
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
 BLOCK_SETS, BLOCK_GRAMS = 1024, 1 << 20
 _BROADCAST_ROWS = 2_000_000
+#: Rounds of dropping sets that share too few keys to have a partner.
+_PRUNING_ROUNDS = 3
 
 
 @dataclass
@@ -98,7 +100,10 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def describe_sets(docs: DataFrame, text: str, n: int, percent: int, rarity: Rarity) -> DataFrame:
-    """Replace ``text`` by ``n_shingles``, a signature of the set, and ``keys`` that similar sets share."""
+    """Replace ``text`` by ``n_shingles``, a signature of the set, and ``keys`` that similar sets share.
+
+    ``least`` says how many keys of an even and of an odd level any similar set has in common with this one.
+    """
 
     def compute(column: pa.Array) -> list[pa.Array]:
         grams, offsets, (common, spread) = _sets(column, n, rarity)
@@ -106,18 +111,28 @@ def describe_sets(docs: DataFrame, text: str, n: int, percent: int, rarity: Rari
         rows = np.repeat(np.arange(len(sizes)), sizes)
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)])
         order = np.lexsort((grams, spread, common, rows))
-        needed = sizes - -(-percent * sizes // 100) + 1
-        prefix = order[np.arange(len(rows)) - offsets[:-1][rows] < needed[rows]]
+        place = np.arange(len(rows)) - offsets[:-1][rows]
+        needed = sizes - -(-percent * sizes // 100)
         # Similar sets differ in size by at most one level, so both have keys of the lower or of the upper one.
         # The last bit of a key tells whether its level is odd.
-        level = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(percent / 100) / 1.0001).astype(np.uint64)[rows[prefix]]
-        one = np.uint64(1)
-        keys = np.stack([mix(grams[prefix] * np.uint64(3) + at) & ~one | at & one for at in (level, level + one)], 1).ravel()
-        starts = 2 * np.searchsorted(rows[prefix], np.arange(len(sizes) + 1))
+        step, one = -np.log(percent / 100) * 1.0001, np.uint64(1)
+        level = np.floor(np.log(np.maximum(sizes, 1)) / step)
+        keys, owners, shared = [], [], np.zeros((len(sizes), 2), np.int64)
+        for at in (level, level + 1):
+            # Prefixes longer by k n-grams have k more in common: a set with fewer shared keys has no partner.
+            least = 1 + np.floor((1 - percent / 100) / 3 * np.exp((at - 1) * step)).astype(np.int64)
+            prefix = order[place < (needed + least)[rows]]
+            mark = at.astype(np.uint64)[rows[prefix]]
+            keys.append(mix(grams[prefix] * np.uint64(3) + mark) & ~one | mark & one)
+            owners.append(rows[prefix])
+            shared[np.arange(len(sizes)), at.astype(np.int64) & 1] = least
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        by_text = np.argsort(owners, kind="stable")
+        keys, starts = keys[by_text], np.searchsorted(owners[by_text], np.arange(len(sizes) + 1))
         signature = (running[offsets[1:]] - running[offsets[:-1]]).view(np.int64)
-        return [pa.array(sizes, pa.int64()), pa.array(signature), _lists(keys, starts)]
+        return [pa.array(sizes, pa.int64()), pa.array(signature), _lists(keys, starts), _lists(shared.ravel(), 2 * np.arange(len(sizes) + 1))]
 
-    return annotate(docs, text, "n_shingles bigint, signature bigint, keys array<bigint>", compute, (text,))
+    return annotate(docs, text, "n_shingles bigint, signature bigint, keys array<bigint>, least array<bigint>", compute, (text,))
 
 
 def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -217,9 +232,17 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
 
     first = filled.join(members.where("id = class").select("id"), "id", "left_semi")
     # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
-    keyed = first.select("id", F.explode("keys").alias("key")).select((F.col("id") * 2 + F.col("key").bitwiseAND(1)).alias("node"), "key")
-    meeting = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub").checkpoint()
-    candidates = keyed.join(broadcast_up_to(meeting, _BROADCAST_ROWS), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
+    odd = F.col("key").bitwiseAND(1)
+    keyed = first.select("id", "least", F.explode("keys").alias("key")).select(
+        (F.col("id") * 2 + odd).alias("node"), "key", F.get("least", odd.cast("int")).alias("least")
+    )
+    hubs = lambda rows: rows.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub")
+    for _ in range(_PRUNING_ROUNDS):
+        meeting = keyed.join(broadcast_up_to(hubs(keyed).checkpoint(), _BROADCAST_ROWS), "key").drop("hub").checkpoint()
+        enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys"), F.first("least").alias("least")).where("keys >= least")
+        keyed = meeting.join(enough.select("node"), "node", "left_semi").select("node", "key", "least")
+    candidates = keyed.join(hubs(keyed), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("id"), F.col("component").alias("cluster"))
     sizes = filled.select("id", "n_shingles").distinct().join(clusters, "id").checkpoint()
     totals = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("grams"))

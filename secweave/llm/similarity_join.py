@@ -28,7 +28,7 @@ from secweave.session import checkpoint_dir
 
 _WORD_BITS, _GRAM_BITS = 16, 22
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
-BLOCK_SETS, BLOCK_GRAMS = 1024, 1 << 20
+BLOCK_SETS, BLOCK_GRAMS = 1024, 1 << 19
 _BROADCAST_ROWS = 2_000_000
 #: Rounds of dropping sets that share too few keys to have a partner.
 _PRUNING_ROUNDS = 3
@@ -239,7 +239,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     )
     hubs = lambda rows: rows.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub")
     for _ in range(_PRUNING_ROUNDS):
-        meeting = keyed.join(broadcast_up_to(hubs(keyed).checkpoint(), _BROADCAST_ROWS), "key").drop("hub").checkpoint()
+        meeting = keyed.join(broadcast_up_to(hubs(keyed).select("key").checkpoint(), _BROADCAST_ROWS), "key").checkpoint()
         enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys"), F.first("least").alias("least")).where("keys >= least")
         keyed = meeting.join(enough.select("node"), "node", "left_semi").select("node", "key", "least")
     candidates = keyed.join(hubs(keyed), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))

@@ -16,7 +16,7 @@ from secweave.llm.words import chunks
 def annotate(
     docs: DataFrame, text: str, fields: str, compute: Callable[[pa.Array], Sequence[pa.Array]], drop: Sequence[str] = ()
 ) -> DataFrame:
-    """Add columns computed from whole texts; ``compute`` gets about a megabyte of texts at a time.
+    """Add columns computed from whole texts; ``compute`` gets about half a megabyte of texts at a time.
 
     ``fields`` names the new columns and their types; an input column of the same name is replaced.
     Columns in ``drop`` are read but not returned.

@@ -28,7 +28,7 @@ from secweave.session import checkpoint_dir
 
 _WORD_BITS, _GRAM_BITS = 16, 22
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
-BLOCK_SETS, BLOCK_GRAMS = 1024, 1 << 19
+BLOCK_SETS, BLOCK_GRAMS = 1024, 3 << 17
 _BROADCAST_ROWS = 2_000_000
 #: Rounds of dropping sets that share too few keys to have a partner.
 _PRUNING_ROUNDS = 3

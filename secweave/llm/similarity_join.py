@@ -216,6 +216,17 @@ def _join_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     return placed.mapInArrow(run, "a bigint, b bigint")
 
 
+def _with_small_batches(links: DataFrame) -> DataFrame:
+    """Write the links with few rows per Arrow batch: a row holds a whole set, so default batches are large."""
+    conf, setting = links.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(setting)
+    conf.set(setting, "256")
+    try:
+        return links.checkpoint()
+    finally:
+        conf.set(setting, before)
+
+
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -259,7 +270,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     paired = sets.select("id", "grams", "cluster", pair.alias("_pair")).select(
         "id", "grams", F.concat_ws(":", "cluster", F.col("_pair").cast("string")).alias("block")
     )
-    links = _join_blocks(paired, percent)
+    links = _with_small_batches(_join_blocks(paired, percent))
     joined = connected_components(links)
     found = members.join(joined, members["class"] == joined["node"], "left").select("id", F.coalesce("component", "class").alias("component_id"))
     return (

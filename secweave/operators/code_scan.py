@@ -160,7 +160,10 @@ def field_aliases(records: DataFrame) -> DataFrame:
 
 
 def attach_rule_metadata(issues: DataFrame, rules: DataFrame) -> DataFrame:
-    """Left lookup of each issue's rule in its own archive; instance probability beats the rule's."""
+    """Left lookup of each issue's rule in its own archive; instance probability beats the rule's.
+
+    ``metadata`` is null for an issue whose rule the archive lacks.
+    """
     r = rules.select("archive_id", "rule_id", F.col("metadata").alias("_rule_meta"))
     j = issues.join(r, ["archive_id", "rule_id"], "left")
 
@@ -178,7 +181,7 @@ def attach_rule_metadata(issues: DataFrame, rules: DataFrame) -> DataFrame:
         rule_value("Impact").alias("impact"),
         F.coalesce(F.col("probability"), rule_value("Probability")).alias("probability"),
         rule_value("RemediationEffort").alias("remediation_effort"),
-        merged.alias("metadata"),
+        F.when(F.col("_rule_meta").isNotNull(), merged).alias("metadata"),
     )
 
 

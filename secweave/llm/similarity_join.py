@@ -150,7 +150,8 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     holders, places = owner[by_token], np.searchsorted(token[by_token], np.arange(int((times > 1).sum()) + 1))
     paths_order = np.lexsort((token, owner))
     bounds = np.searchsorted(owner[paths_order], np.arange(count + 1))
-    paths = [token[paths_order][a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    ordered = token[paths_order]
+    paths = [ordered[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     walk = sorted(range(count), key=lambda i: paths[i].astype(">u4").tobytes())
 
     def common(a: np.ndarray, b: np.ndarray) -> int:
@@ -243,7 +244,6 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
 
     first = filled.join(members.where("id = class").select("id"), "id", "left_semi")
     # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
-    # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
     odd = F.col("key").bitwiseAND(1)
     keyed = first.select("id", "least", F.explode("keys").alias("key")).select(
         (F.col("id") * 2 + odd).alias("node"), "key", F.get("least", odd.cast("int")).alias("least")

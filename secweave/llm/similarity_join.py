@@ -242,7 +242,8 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     classes = filled.groupBy("signature", "n_shingles").agg(F.min("id").alias("class"))
     members = filled.select("id", "signature", "n_shingles").join(classes, ["signature", "n_shingles"]).select("id", "class").distinct().checkpoint()
 
-    first = filled.join(members.where("id = class").select("id"), "id", "left_semi")
+    # Rows of ``filled`` hold all keys of a text: they stay in place as long as the ids can be broadcast.
+    first = filled.join(broadcast_up_to(members.where("id = class").select("id"), _BROADCAST_ROWS), "id", "left_semi")
     # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
     odd = F.col("key").bitwiseAND(1)
     keyed = first.select("id", "least", F.explode("keys").alias("key")).select(
@@ -250,7 +251,8 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     )
     hubs = lambda rows: rows.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub")
     for _ in range(_PRUNING_ROUNDS):
-        meeting = keyed.join(broadcast_up_to(hubs(keyed).select("key").checkpoint(), _BROADCAST_ROWS), "key").checkpoint()
+        repeated = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key").checkpoint()
+        meeting = keyed.join(broadcast_up_to(repeated, _BROADCAST_ROWS), "key").checkpoint()
         enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys"), F.first("least").alias("least")).where("keys >= least")
         keyed = meeting.join(enough.select("node"), "node", "left_semi").select("node", "key", "least")
     candidates = keyed.join(hubs(keyed), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))

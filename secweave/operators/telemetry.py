@@ -7,7 +7,7 @@ all-CPU label and ``cpu0``, each with ten cumulative counters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.operators.collect import previous_row
@@ -20,10 +20,17 @@ SLICE_LINES = 4096
 START_LINE = 3
 
 # Label + ten integers, twice, separated by single spaces.
-SAMPLE_PATTERN = r"^[^ ]+( -?[0-9]{1,18}){10} [^ ]+( -?[0-9]{1,18}){10}$"
+SAMPLE_PATTERN = r"^[^ ]+( -?[0-9]+){10} [^ ]+( -?[0-9]+){10}$"
 START_PATTERN = r"^(\d{4})\.(\d{2})\.(\d{2})-(\d{2})\.(\d{2})\.(\d{2})$"
 
 
+def is_sample(line: str) -> Column:
+    """Whether a line holds two labels with ten counters each, all of which fit 64 bits."""
+    tokens = F.split(line, " ")
+    counters = F.concat(F.slice(tokens, 2, 10), F.slice(tokens, 13, 10))
+    return F.col(line).rlike(SAMPLE_PATTERN) & F.forall(counters, lambda c: c.try_cast("bigint").isNotNull())
+
+
 def _unique_lines(lines: DataFrame) -> DataFrame:
     """One line per (capture, line number); repeated copies collapse deterministically."""
     return lines.groupBy("capture_id", "line_no").agg(F.min("line").alias("line"))
@@ -48,12 +55,12 @@ def read_cpu_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     u = _unique_lines(lines)
     body = u.where(F.col("line_no") > HEADER_LINES)
     tokens = F.split("line", " ")
-    valid = F.col("line").rlike(SAMPLE_PATTERN)
+    valid = is_sample("line")
 
     def sample(offset: int):
         return F.struct(
             F.get(tokens, offset).alias("label"),
-            *[F.get(tokens, offset + 1 + i).cast("long").alias(c) for i, c in enumerate(COUNTERS)],
+            *[F.get(tokens, offset + 1 + i).try_cast("long").alias(c) for i, c in enumerate(COUNTERS)],
         )
 
     samples = (

@@ -1,4 +1,4 @@
--- One row per rule group: sorted regions and per-region blocks.
+-- One row per rule group and account id: sorted regions and per-region blocks of the whole group.
 WITH c AS (
   SELECT regexp_replace(coalesce(rule_title, ''), '^.*\[New\] ', '') AS rule_title, coalesce(description, '') AS description,
     coalesce(implication, '') AS implication, coalesce(recommendation, '') AS recommendation, coalesce("references", '') AS "references",
@@ -8,13 +8,19 @@ WITH c AS (
   FROM cloud_checks),
 r AS (
   SELECT rule_title, description, implication, recommendation, "references", account, severity, status, scoring, resource_type,
-    account_gid, region,
+    region,
     region || chr(10) || array_to_string(list_sort(list_distinct(list(resource))), chr(10)) AS rb,
     region || chr(10) || array_to_string(list_sort(list_distinct(list(resource_name))), chr(10)) AS nb,
     region || chr(10) || array_to_string(list_sort(list_distinct(list(notes))), chr(10)) AS tb
   FROM c GROUP BY rule_title, description, implication, recommendation, "references", account, severity, status, scoring,
-    resource_type, account_gid, region)
+    resource_type, region),
+g AS (
+  SELECT DISTINCT rule_title, description, implication, recommendation, "references", account, severity, status, scoring,
+    resource_type, account_gid
+  FROM c)
 SELECT rule_title, description, implication, recommendation, "references", account, severity, status, scoring, resource_type,
   account_gid, string_agg(region, chr(10) ORDER BY region) AS regions, string_agg(rb, chr(10) ORDER BY region) AS resource_blocks,
   string_agg(nb, chr(10) ORDER BY region) AS name_blocks, string_agg(tb, chr(10) ORDER BY region) AS note_blocks
-FROM r GROUP BY ALL
+FROM r JOIN g USING (rule_title, description, implication, recommendation, "references", account, severity, status, scoring,
+  resource_type)
+GROUP BY ALL

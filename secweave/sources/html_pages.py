@@ -24,6 +24,8 @@ PAIR_SCHEMA = T.StructType(
 )
 
 _WS = re.compile(r"\s+")
+# HTML elements without content or end tag.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class CellTexts(HTMLParser):
@@ -37,17 +39,22 @@ class CellTexts(HTMLParser):
         self.depth = 0
 
     def handle_starttag(self, tag, attrs):
-        self.depth += 1
+        self.depth += tag not in _VOID
         ident = dict(attrs).get("id") or ""
         for i, (t, prefix) in enumerate(self.selectors):
             if tag == t and ident.startswith(prefix):
-                self.open.append((i, tag, self.depth, []))
+                if tag in _VOID:
+                    self.found[i].append("")
+                else:
+                    self.open.append((i, tag, self.depth, []))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag in _VOID:
+            return
         while self.open and self.open[-1][2] == self.depth and self.open[-1][1] == tag:
             i, _, _, parts = self.open.pop()
             self.found[i].append(_WS.sub(" ", "".join(parts)).strip())

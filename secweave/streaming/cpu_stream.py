@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from secweave.operators.telemetry import COUNTERS, HEADER_LINES, SAMPLE_PATTERN
+from secweave.operators.telemetry import COUNTERS, HEADER_LINES, is_sample
 
 CPU_LINE_SCHEMA = T.StructType(
     [
@@ -55,7 +55,7 @@ def stream_samples(lines: DataFrame) -> DataFrame:
         )
 
     return (
-        lines.where((F.col("line_no") > HEADER_LINES) & F.col("line").rlike(SAMPLE_PATTERN))
+        lines.where((F.col("line_no") > HEADER_LINES) & is_sample("line"))
         .select("capture_id", "line_no", F.explode(F.array(sample(0), sample(11))).alias("_s"))
         .select("capture_id", "line_no", "_s.*")
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from secweave.operators import cloud, reports, scans, telemetry, tickets
+from secweave.sources.html_pages import cell_pairs
 
 SCAN = ("scan_file string, line_no long, plugin_id long, plugin_name string, family string, severity string, "
         "cvss3_base_score double, cve string, ip_address string, port int, protocol string, plugin_text string, "
@@ -76,6 +77,26 @@ def test_cloud_blocks_by_region(spark):
     assert r[0].resource_blocks == "eu\na\nb\nus\nc"
 
 
+def test_posture_rows_of_one_rule_list_the_regions_of_all_its_account_ids(spark):
+    names = cloud.CHECK_TEXT_COLUMNS
+    rows = [tuple({**dict.fromkeys(names, "x"), "account_gid": g, "region": r, "resource": r + "-1"}[c] for c in names) for g, r in [("1", "eu"), ("2", "us")]]
+    found = cloud.cloud_posture_report(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))).collect()
+    assert sorted((r.account_gid, r.regions, r.resource_blocks) for r in found) == [(g, "eu\nus", "eu\neu-1\nus\nus-1") for g in "12"]
+
+
+def test_cpu_counters_may_use_all_64_bits(spark):
+    line = lambda counter: " ".join(["cpu", *[counter] * 10, "cpu0", *[counter] * 10])
+    rows = [(1, 5, line("9223372036854775807")), (1, 6, line("9223372036854775808"))]
+    samples, rejects = telemetry.read_cpu_samples(spark.createDataFrame(rows, "capture_id long, line_no long, line string"))
+    assert {(r.line_no, r.user) for r in samples.collect()} == {(5, 2**63 - 1)}
+    assert [r.line_no for r in rejects.collect()] == [6]
+
+
+def test_line_breaks_inside_cells_keep_cells_apart():
+    html = '<tr><td id="l1">a<br>b</td><td id="r1">c<img src="x"/></td></tr><tr><td id="l2">d</td><td id="r2">e</td></tr>'
+    assert cell_pairs(html, ("td", "l"), ("td", "r")) == [("ab", "c"), ("d", "e")]
+
+
 def test_ticket_actions(spark):
     payloads = spark.createDataFrame(
         [("f1", "r1", "d1"), ("f2", "r2", "d2"), ("f3", "r3", "d3")], "description string, rationale string, details string"

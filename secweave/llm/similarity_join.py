@@ -24,7 +24,7 @@ from secweave.llm.arrow import annotate
 from secweave.llm.columns import broadcast_up_to
 from secweave.llm.components import connected_components
 from secweave.llm.words import chunks, mix, split_words
-from secweave.session import checkpoint_dir
+from secweave.session import checkpoint_dir, scratch_path
 
 _WORD_BITS, _GRAM_BITS = 16, 22
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
@@ -100,9 +100,11 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def describe_sets(docs: DataFrame, text: str, n: int, percent: int, rarity: Rarity) -> DataFrame:
-    """Replace ``text`` by ``n_shingles``, a signature of the set, and ``keys`` that similar sets share.
+    """Replace ``text`` by ``n_shingles``, a signature of the set, and ``rare``, its rarest n-grams in order.
 
-    ``least`` says how many keys of an even and of an odd level any similar set has in common with this one.
+    Similar sets differ in size by at most one ``level``, so both take part in the lower or in the upper one of
+    two.  ``lower`` and ``upper`` say how many n-grams of ``rare`` count there (``prefix``), and how many of them
+    any similar set has in common with this one (``least``).
     """
 
     def compute(column: pa.Array) -> list[pa.Array]:
@@ -113,26 +115,22 @@ def describe_sets(docs: DataFrame, text: str, n: int, percent: int, rarity: Rari
         order = np.lexsort((grams, spread, common, rows))
         place = np.arange(len(rows)) - offsets[:-1][rows]
         needed = sizes - -(-percent * sizes // 100)
-        # Similar sets differ in size by at most one level, so both have keys of the lower or of the upper one.
-        # The last bit of a key tells whether its level is odd.
-        step, one = -np.log(percent / 100) * 1.0001, np.uint64(1)
-        level = np.floor(np.log(np.maximum(sizes, 1)) / step)
-        keys, owners, shared = [], [], np.zeros((len(sizes), 2), np.int64)
-        for at in (level, level + 1):
-            # Prefixes longer by k n-grams have k more in common: a set with fewer shared keys has no partner.
-            least = 1 + np.floor((1 - percent / 100) / 3 * np.exp((at - 1) * step)).astype(np.int64)
-            prefix = order[place < (needed + least)[rows]]
-            mark = at.astype(np.uint64)[rows[prefix]]
-            keys.append(mix(grams[prefix] * np.uint64(3) + mark) & ~one | mark & one)
-            owners.append(rows[prefix])
-            shared[np.arange(len(sizes)), at.astype(np.int64) & 1] = least
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        by_text = np.argsort(owners, kind="stable")
-        keys, starts = keys[by_text], np.searchsorted(owners[by_text], np.arange(len(sizes) + 1))
+        step = -np.log(percent / 100) * 1.0001
+        level = np.floor(np.log(np.maximum(sizes, 1)) / step).astype(np.int64)
+        # Prefixes longer by k n-grams have k more in common: a set with fewer shared n-grams has no partner.
+        least = [1 + np.floor((1 - percent / 100) / 3 * np.exp((at - 1) * step)).astype(np.int64) for at in (level, level + 1)]
+        prefix = [np.minimum(needed + k, sizes) for k in least]
+        rare = grams[order[place < prefix[1][rows]]]
+        levels = [
+            pa.StructArray.from_arrays([pa.array(x) for x in (level + k, prefix[k], least[k])], names=["level", "prefix", "least"])
+            for k in (0, 1)
+        ]
         signature = (running[offsets[1:]] - running[offsets[:-1]]).view(np.int64)
-        return [pa.array(sizes, pa.int64()), pa.array(signature), _lists(keys, starts), _lists(shared.ravel(), 2 * np.arange(len(sizes) + 1))]
+        starts = np.concatenate([[0], np.cumsum(prefix[1])])
+        return [pa.array(sizes, pa.int64()), pa.array(signature), _lists(rare, starts), *levels]
 
-    return annotate(docs, text, "n_shingles bigint, signature bigint, keys array<bigint>, least array<bigint>", compute, (text,))
+    level = "struct<level: bigint, prefix: bigint, least: bigint>"
+    return annotate(docs, text, f"n_shingles bigint, signature bigint, rare array<bigint>, lower {level}, upper {level}", compute, (text,))
 
 
 def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -228,6 +226,14 @@ def _with_small_batches(links: DataFrame) -> DataFrame:
         conf.set(setting, before)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared checkpoint folder: columns packed, a fraction of a checkpoint's size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "pairs")
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -242,19 +248,21 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     classes = filled.groupBy("signature", "n_shingles").agg(F.min("id").alias("class"))
     members = filled.select("id", "signature", "n_shingles").join(classes, ["signature", "n_shingles"]).select("id", "class").distinct().checkpoint()
 
-    # Rows of ``filled`` hold all keys of a text: they stay in place as long as the ids can be broadcast.
+    # Rows of ``filled`` hold all rare n-grams of a text: they stay in place as long as the ids can be broadcast.
     first = filled.join(broadcast_up_to(members.where("id = class").select("id"), _BROADCAST_ROWS), "id", "left_semi")
     # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
-    odd = F.col("key").bitwiseAND(1)
-    keyed = first.select("id", "least", F.explode("keys").alias("key")).select(
-        (F.col("id") * 2 + odd).alias("node"), "key", F.get("least", odd.cast("int")).alias("least")
+    nodes = first.select("id", "rare", F.explode(F.array("lower", "upper")).alias("_l")).select(
+        (F.col("id") * 2 + F.pmod("_l.level", F.lit(2))).alias("node"), "rare", "_l.*"
     )
+    least = nodes.select("node", "least")
+    keyed = nodes.select("node", "level", F.explode(F.slice("rare", F.lit(1), F.col("prefix").cast("int"))).alias("gram"))
+    keyed = keyed.select("node", F.xxhash64("gram", "level").alias("key"))
     hubs = lambda rows: rows.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub")
     for _ in range(_PRUNING_ROUNDS):
-        repeated = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key").checkpoint()
-        meeting = keyed.join(broadcast_up_to(repeated, _BROADCAST_ROWS), "key").checkpoint()
-        enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys"), F.first("least").alias("least")).where("keys >= least")
-        keyed = meeting.join(enough.select("node"), "node", "left_semi").select("node", "key", "least")
+        repeated = _written(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key"))
+        meeting = _written(keyed.join(broadcast_up_to(repeated, _BROADCAST_ROWS), "key"))
+        enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys")).join(least, "node").where("keys >= least")
+        keyed = meeting.join(enough.select("node").distinct(), "node", "left_semi").select("node", "key")
     candidates = keyed.join(hubs(keyed), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("id"), F.col("component").alias("cluster"))
     sizes = filled.select("id", "n_shingles").distinct().join(clusters, "id").checkpoint()

@@ -22,13 +22,18 @@ SEGMENT = 64
 _BLOCK = 4096
 
 
+def _squash(x: np.ndarray) -> np.ndarray:
+    """Softsign: like tanh between -1 and 1, at a fraction of its time; its slope is (1 - abs(y))**2."""
+    return x / (np.abs(x) + np.float32(1))
+
+
 def _cell(inputs: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:
     """One step for all columns: rows of ``inputs`` are update, reset and candidate."""
     width = len(state)
     past = recurrent @ state
-    gates = np.tanh((inputs[: 2 * width] + past[: 2 * width]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
+    gates = _squash(inputs[: 2 * width] + past[: 2 * width]) * np.float32(0.5) + np.float32(0.5)
     update, reset = gates[:width], gates[width:]
-    candidate = np.tanh(inputs[2 * width :] + reset * past[2 * width :])
+    candidate = _squash(inputs[2 * width :] + reset * past[2 * width :])
     return candidate + update * (state - candidate), update, reset, candidate, past[2 * width :]
 
 
@@ -42,16 +47,19 @@ class LanguageModel:
     def probabilities(self, data: np.ndarray) -> np.ndarray:
         """Probabilities (language, position, column) for bytes given as (position, column)."""
         steps, columns = data.shape
+        data = data.astype(np.intp)
         width = self.parts["recur0"].shape[1]
         states = np.empty((2 * width, steps, columns), np.float32)
         for side, order in enumerate((range(steps), range(steps - 1, -1, -1))):
             state = np.zeros((width, columns), np.float32)
             for t in order:
-                state = _cell(np.take(self.parts[f"bytes{side}"], data[t], axis=1), state, self.parts[f"recur{side}"])[0]
+                state = _cell(np.take(self.parts[f"bytes{side}"], data[t], axis=1, mode="clip"), state, self.parts[f"recur{side}"])[0]
                 states[side * width : (side + 1) * width, t] = state
         scores = self.parts["out"] @ states.reshape(2 * width, -1) + self.parts["bias"][:, None]
-        scores = np.exp(scores - scores.max(0))
-        return (scores / scores.sum(0)).reshape(-1, steps, columns)
+        scores -= scores.max(0)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(0)
+        return scores.reshape(-1, steps, columns)
 
 
 def _gradients(p: dict[str, np.ndarray], data: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -80,9 +88,9 @@ def _gradients(p: dict[str, np.ndarray], data: np.ndarray, labels: np.ndarray) -
         for t in reversed(orders[side]):
             before, update, reset, candidate, past = saved[side][t]
             d = down[side * width : (side + 1) * width, t] + carried
-            d_candidate = d * (1 - update) * (1 - candidate**2)
-            d_update = d * (before - candidate) * update * (1 - update)
-            d_reset = d_candidate * past * reset * (1 - reset)
+            d_candidate = d * (1 - update) * (1 - np.abs(candidate)) ** 2
+            d_update = d * (before - candidate) * (1 - np.abs(2 * update - 1)) ** 2 / 2
+            d_reset = d_candidate * past * (1 - np.abs(2 * reset - 1)) ** 2 / 2
             d_inputs = np.concatenate([d_update, d_reset, d_candidate])
             d_past = np.concatenate([d_update, d_reset, d_candidate * reset])
             d_recur += d_past @ before.T
@@ -139,7 +147,7 @@ def label_texts(column: pa.Array, model: LanguageModel) -> np.ndarray:
         places = s + np.arange(SEGMENT)[:, None]
         inside = places < e
         probability = model.probabilities(np.where(inside, data[np.minimum(places, len(data) - 1)], 32))
-        sums[a : a + _BLOCK] = np.einsum("lpc,pc->cl", probability, inside.astype(np.float32))
+        sums[a : a + _BLOCK] = (probability * inside).sum(1).T
     return segments(order, sums) / np.maximum(sizes, 1)[:, None]
 
 

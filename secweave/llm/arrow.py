@@ -51,9 +51,15 @@ def labelled_sample(
 
 
 def segments(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of ``values`` between consecutive ``starts`` (the last entry ends the last segment)."""
-    running = np.concatenate([np.zeros((1,) + values.shape[1:]), np.cumsum(values, axis=0, dtype=np.float64)])
-    return running[starts[1:]] - running[starts[:-1]]
+    """Sums of ``values`` between consecutive ``starts`` (the last entry ends the last segment).
+
+    Each segment is summed by itself, so a small one next to a large one keeps its digits.
+    """
+    sums = np.zeros((len(starts) - 1,) + values.shape[1:])
+    filled = np.flatnonzero(starts[1:] > starts[:-1])
+    if len(filled):
+        sums[filled] = np.add.reduceat(values[: starts[-1]], starts[filled], axis=0, dtype=np.float64)
+    return sums
 
 
 def adam(parameters: dict[str, np.ndarray], gradients: Callable[[int], dict[str, np.ndarray]], steps: int, rate: float) -> None:

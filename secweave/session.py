@@ -9,18 +9,24 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if unset.
+    """Return the folder for intermediate tables, which all executors must share.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    Only a session without the setting (a local test run) gets a fresh folder.
+    ``spark.checkpoint.dir`` comes first, then a folder set on the Spark context.  A local session without
+    either gets a fresh private folder; on a cluster that would lose data, so it is an error there.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        context.setCheckpointDir(configured)
         return configured
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="secweave-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 

@@ -267,7 +267,10 @@ def _alias_records(archive_id: int, root) -> Iterator[dict]:
 
 
 def archive_records(archive_id: int, content: bytes | None, analysis_tag: str = ANALYSIS_TAG) -> Iterator[dict]:
-    """Every record of one archive, or a single ``error`` record saying why it cannot be read."""
+    """Every record of one archive, or a single ``error`` record saying why it cannot be read.
+
+    An optional member that cannot be read gives an ``error`` record beside the others.
+    """
 
     def error(reason: str) -> dict:
         return {"kind": "error", "archive_id": archive_id, "error": reason}
@@ -294,7 +297,7 @@ def archive_records(archive_id: int, content: bytes | None, analysis_tag: str =
             data = zf.read(name)
         except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
             return None, f"cannot read {name}: {exc}"
-        root, reason = parse_document(data.decode("utf-8", errors="replace"))
+        root, reason = parse_document(data)
         return root, (None if root is not None else f"{name}: {reason}")
 
     fvdl, reason = load(FINDINGS_MEMBER)
@@ -310,8 +313,10 @@ def archive_records(archive_id: int, content: bytes | None, analysis_tag: str =
     yield from _audit_records(archive_id, audit, analysis_tag)
     for name, emit in ((FILTER_MEMBER, _filter_records), (EXTERNAL_MEMBER, _alias_records)):
         if name in members:
-            root, _ = load(name)
-            if root is not None:
+            root, reason = load(name)
+            if root is None:
+                yield error(reason)
+            else:
                 yield from emit(archive_id, root)
 
 

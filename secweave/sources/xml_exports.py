@@ -4,8 +4,8 @@ Each document is parsed once, on the executors, inside ``mapInArrow``: the body
 string goes through the standard-library XML parser and comes out as flat records
 of several kinds (host test, service test, definition; or rule, result), plus an
 ``error`` record for a document that is not well-formed.  Elements are matched by
-local name, so namespaced and plain documents read the same.  Documents carrying a
-DTD are refused (no entity expansion).  Everything after the parse - typing,
+local name, so namespaced and plain documents read the same.  Documents that declare
+entities are refused (no entity expansion).  Everything after the parse - typing,
 joins, grouping - is plain Spark.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +52,21 @@ def markup_parts(elem) -> list[str] | None:
     if elem is None:
         return None
     parts: list[str] = []
-
-    def walk(e) -> None:
+    # Elements and the texts behind them, next one last: markup may be nested to any depth.
+    ahead = [elem]
+    while ahead:
+        e = ahead.pop()
+        if isinstance(e, str):
+            parts.append(e)
+            continue
         if local(e.tag) == "URLLink" and e.get("LinkURL"):
             parts.append(e.get("LinkURL"))
         if e.text:
             parts.append(e.text)
-        for c in e:
-            walk(c)
+        for c in reversed(e):
             if c.tail:
-                parts.append(c.tail)
-
-    walk(elem)
+                ahead.append(c.tail)
+            ahead.append(c)
     return parts
 
 
@@ -73,15 +77,39 @@ def plain_text(elem) -> str | None:
     return "".join(elem.itertext()).strip()
 
 
-def parse_document(body: str | None):
-    """Parse one document; returns (root, None) or (None, reason)."""
+class _RootReached(Exception):
+    """Ends the reading of a document's declarations."""
+
+
+def _declares_entities(body: str | bytes) -> bool:
+    """Whether the declarations before the root element define an entity."""
+    names: list[str] = []
+
+    def stop(*_) -> None:
+        raise _RootReached
+
+    parser = expat.ParserCreate()
+    parser.EntityDeclHandler = lambda name, *_: names.append(name)
+    parser.StartElementHandler = stop
+    try:
+        parser.Parse(body, True)
+    except (_RootReached, expat.ExpatError):
+        pass
+    return bool(names)
+
+
+def parse_document(body: str | bytes | None):
+    """Parse one document; returns (root, None) or (None, reason).
+
+    Bytes are read in the encoding that the document declares.  Documents that declare entities are refused.
+    """
     if body is None:
         return None, "empty document"
-    if "<!DOCTYPE" in body or "<!ENTITY" in body:
-        return None, "document type declarations are not accepted"
+    if _declares_entities(body):
+        return None, "entity declarations are not accepted"
     try:
         return ET.fromstring(body), None
-    except ET.ParseError as exc:
+    except (ET.ParseError, ValueError, LookupError) as exc:
         return None, f"not well-formed: {exc}"
 
 
@@ -210,9 +238,9 @@ def policy_records(export_id: int, body: str | None) -> Iterator[dict]:
         yield {"kind": "error", "export_id": export_id, "error": error}
         return
     seq = 0
-
-    def walk(e, in_group: bool):
-        nonlocal seq
+    ahead = [(root, False)]
+    while ahead:
+        e, in_group = ahead.pop()
         name = local(e.tag)
         if name == "Rule":
             yield {
@@ -237,11 +265,8 @@ def policy_records(export_id: int, body: str | None) -> Iterator[dict]:
                     "result": plain_text(child(rr, "result")),
                 }
                 seq += 1
-            return
-        for c in e:
-            yield from walk(c, in_group or name == "Group")
-
-    yield from walk(root, False)
+            continue
+        ahead.extend((c, in_group or name == "Group") for c in reversed(e))
 
 
 def _records_in_arrow(parser: Callable[[int, str | None], Iterator[dict]], schema: T.StructType):

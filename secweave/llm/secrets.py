@@ -26,7 +26,24 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Words that make a following string suspicious, and how far behind them it may start.
 _SENSITIVE = re.compile(r"(?:passphrase|password|passwd|secret|token|credential|private[ _-]?key|access[ _-]?key|auth[ _-]?key|api[ _-]?key|bearer)", re.I | re.A)
 _REACH = 40
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,200}(?![A-Za-z0-9+/_=-])")
+_RUN_START = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-])")
+_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: What follows a key that is wrapped over lines or made of parts with dots between: a part, or a line with nothing else on it.
+_NEXT_PART = re.compile(
+    r"""\.([A-Za-z0-9+/_-]++={0,2})|"""
+    r"""[ \t"',;+)]*(?:\\?\r?\n|(?:\\r)?\\n)[ \t"'>|\#*]*([A-Za-z0-9+/_-]++={0,2})(?=[ \t"',;+)]*(?:[\r\n\\]|\Z))"""
+)
+#: A key line is this long at least if the key goes on behind it.
+_WRAPPED = 40
+#: The body of a private key block, behind header lines; to its end mark, or as far as key lines go in a text that is cut off.
+_BLOCK = re.compile(
+    r"""-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"""
+    r"""(?:(?:\s|\\[rn])++[A-Za-z-]{1,40}+: [^\s\\]++(?: [^\s\\]{1,15}+(?![^\s\\]))*+)*+(?:[\s"',;+>|\#*]|\\[rn])++"""
+    r"""((?=[A-Za-z0-9+/=]{16})(?:[^-]++(?=-----END)|[A-Za-z0-9+/=]++(?:(?:[\s"',;>|\#*]|\\[rn])++[A-Za-z0-9+/=]{40,}+)*+"""
+    r"""(?:(?:[\s"',;>|\#*]|\\[rn])++[A-Za-z0-9+/]++={1,2})?))"""
+)
+#: Longer strings are compressed in pieces: from about 64 bytes on, the compressor also gains from a small alphabet.
+_PIECE = 60
 _CONTEXT = 600
 _IDENTIFIERS = (
     "authentication authorization credentials username password secret_key access_key private_key public_key api_key token "
@@ -52,10 +69,44 @@ def novelty(value: str, around: str) -> float:
     return (len(_compress(raw, around.encode())) - _frame_bytes()) / max(len(raw), 1)
 
 
+def _added(text: str, start: int, end: int) -> float:
+    """Novelty of a part of a text among the text around it, as the mean over its pieces."""
+    count = -(-(end - start) // _PIECE)
+    cuts = [start + (end - start) * k // count for k in range(count + 1)]
+    return sum(novelty(text[a:b], text[max(0, a - _CONTEXT) : a] + text[b : b + _CONTEXT]) for a, b in zip(cuts, cuts[1:])) / count
+
+
+def _outside(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a span that no known span covers."""
+    parts = []
+    for s, e in sorted(k for k in known if k[0] < end and start < k[1]):
+        if s > start:
+            parts.append((start, s))
+        start = max(start, e)
+    return parts + [(start, end)] if start < end else parts
+
+
+def _further_parts(text: str, start: int, end: int, threshold: float) -> list[tuple[int, int]]:
+    """The lines or dotted parts in which the key at a span goes on."""
+    parts = []
+    while end - start >= _WRAPPED or text[end : end + 1] == ".":
+        m = _NEXT_PART.match(text, end)
+        if not m:
+            break
+        start, end = m.span(m.lastindex)
+        part = text[start:end]
+        mixed = part.endswith("=") or (re.search("[0-9]", part) and re.search("[A-Za-z]", part))
+        if not (mixed or end - start >= _WRAPPED) or _added(text, start, end) < threshold:
+            break
+        parts.append((start, end))
+    return parts
+
+
 def find_secrets(text: str | None, threshold: float = 0.85) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and kind; a null or empty text has none.
 
-    Matches of the patterns always stay; a ``novel`` span never overlaps one of them.
+    Matches of the patterns always stay; a ``novel`` span never overlaps one of them.  Keys may have any
+    length.  One that is wrapped has a span for each of its lines; the body of a private key block has one span.
     """
     if not text:
         return []
@@ -67,17 +118,32 @@ def find_secrets(text: str | None, threshold: float = 0.85) -> list[tuple[str, i
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = sorted((s, e) for _, s, e in spans)
+
+    def report(start: int, end: int) -> None:
+        for part in _outside(start, end, known):
+            spans.append(("novel", *part))
+            known.append(part)
+
+    if "PRIVATE KEY" in text:
+        for m in _BLOCK.finditer(text):
+            body = m[1].rstrip()
+            while body.endswith(("\\n", "\\r")):
+                body = body[:-2].rstrip()
+            report(m.start(1), m.start(1) + len(body))
+    for start, end in [s[1:] for s in spans if s[0] == "assign"]:
+        for part in _further_parts(text, start, end, threshold):
+            report(*part)
+    tried = set()
     for word in _SENSITIVE.finditer(text) if any(w in lower for w in ("pass", "secret", "token", "credential", "key", "bearer")) else ():
-        for m in _CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + _REACH + 200)):
-            start, end = m.span()
-            if start > word.end() + _REACH:
-                break
-            if any(s < end and start < e for s, e in known):
+        for at in _RUN_START.finditer(text, word.end(), word.end() + _REACH + 1):
+            m = None if at.start() in tried else _CANDIDATE.match(text, at.start())
+            tried.add(at.start())
+            if not m or any(s < m.end() and m.start() < e for s, e in known):
                 continue
-            around = text[max(0, start - _CONTEXT) : start] + text[end : end + _CONTEXT]
-            if novelty(m[0], around) >= threshold:
-                spans.append(("novel", start, end))
-                known.append((start, end))
+            if _added(text, *m.span()) >= threshold:
+                report(*m.span())
+                for part in _further_parts(text, *m.span(), threshold):
+                    report(*part)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

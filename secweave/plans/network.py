@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from secweave.operators import network as ops
 from secweave.session import materialize
@@ -88,21 +91,26 @@ def run_network_scan_report(spark: SparkSession, base: str, out: str) -> str:
     return write_table(ops.network_scan_report(_enriched(records)), f"{out}/report", "csv", partition_by=["export_id"])
 
 
-def network_scan_views(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched view of every export; ``run_network_scan_views`` writes all four views."""
-    return _enriched(network_records(spark, base))
-
-
-def run_network_scan_views(spark: SparkSession, base: str, out: str) -> str:
-    """Raw, enriched, per-service and per-test views side by side, split per export."""
-    records = network_records(spark, base)
+def _views(records: DataFrame) -> dict[str, DataFrame]:
+    """Raw, enriched, per-service and per-test views of every export."""
     findings = _findings(records)
-    views = {
+    return {
         "raw": findings,
         "enriched": _enriched(records),
         "per_service": ops.consolidate_by_service(findings),
         "per_test": ops.consolidate_by_test(findings),
     }
+
+
+def network_scan_views(spark: SparkSession, base: str) -> DataFrame:
+    """All four views of every export in one table; ``view`` names the view, columns that it lacks are null."""
+    named = [df.select(F.lit(name).alias("view"), "*") for name, df in _views(network_records(spark, base)).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def run_network_scan_views(spark: SparkSession, base: str, out: str) -> str:
+    """Raw, enriched, per-service and per-test views side by side, split per export."""
+    views = _views(network_records(spark, base))
     return write_bundle(views, out, partition_by={k: ["export_id"] for k in views})
 
 

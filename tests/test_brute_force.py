@@ -355,3 +355,21 @@ def test_network_views_bundle_reads_back(spark, data_dir, tmp_path):
         back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{folder}/{name}")
         assert back.count() == rows, name
         assert "export_id" in back.columns
+
+
+def test_network_views_hold_the_rows_of_each_view(spark, data_dir):
+    from secweave.plans.network import enrich_findings, network_scan_views
+
+    base = f"{data_dir}/sf0.001"
+    findings = network_findings(spark, base)
+    expected = {
+        "raw": findings,
+        "enriched": enrich_findings(spark, base),
+        "per_service": network.consolidate_by_service(findings),
+        "per_test": network.consolidate_by_test(findings),
+    }
+    views = network_scan_views(spark, base).cache()
+    assert {r.view for r in views.select("view").distinct().collect()} == set(expected)
+    for name, rows in expected.items():
+        got = views.where(views.view == name).select(*rows.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.collect())), name

@@ -3,20 +3,22 @@
 One ``mapInArrow`` pass opens each archive on an executor and emits flat records
 of several kinds (issue, rule, audit, removed issue, project, filter, alias) plus an
 ``error`` record for an archive that cannot be used.  Elements are matched by local
-name; all typing, joining and scoring afterwards is plain Spark.
+name; all typing, joining and scoring afterwards is plain Spark.  Members are
+unpacked and parsed as a stream, one issue or rule at a time, so they may have any size.
 """
 
 from __future__ import annotations
 
 import io
+import xml.etree.ElementTree as ET
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from secweave.sources.xml_exports import BATCH_ROWS, child, children, local, parse_document
+from secweave.sources.xml_exports import BATCH_ROWS, child, children, declares_entities, local
 
 FINDINGS_MEMBER = "audit.fvdl"
 AUDIT_MEMBER = "audit.xml"
@@ -26,8 +28,8 @@ EXTERNAL_MEMBER = "ExternalMetadata/externalmetadata.xml"
 # Tag holding the analyst's analysis decision in the audit file.
 ANALYSIS_TAG = "87f2364f-dcd4-49e6-861d-f8d3f351686b"
 
-# Largest total uncompressed size an archive may declare.
-MAX_UNCOMPRESSED_BYTES = 2 << 30
+# Bytes of a member that are unpacked at a time.
+CHUNK_BYTES = 1 << 20
 
 CODE_RECORD = T.StructType(
     [
@@ -161,24 +163,99 @@ def _issue(archive_id: int, seq: int, vuln) -> dict:
     }
 
 
-def _findings_records(archive_id: int, root) -> Iterator[dict]:
-    seq = 0
-    for vulns in (e for e in root.iter() if local(e.tag) == "Vulnerabilities"):
-        for vuln in children(vulns, "Vulnerability"):
-            yield _issue(archive_id, seq, vuln)
-            seq += 1
-    seq = 0
-    for info in (e for e in root.iter() if local(e.tag) == "RuleInfo"):
-        for rule in children(info, "Rule"):
-            yield {"kind": "rule", "archive_id": archive_id, "seq": seq, "rule_id": rule.get("id"),
+class _Ignored:
+    """Parser target that keeps nothing."""
+
+    def close(self) -> None:
+        pass
+
+
+def _fault(archive: zipfile.ZipFile, name: str) -> str | None:
+    """Why a member cannot be used, found by reading it once to its end; ``None`` for a sound one."""
+
+    def chunks() -> Iterator[bytes]:
+        with archive.open(name) as member:
+            while chunk := member.read(CHUNK_BYTES):
+                yield chunk
+
+    try:
+        if declares_entities(chunks()):
+            return f"{name}: entity declarations are not accepted"
+        parser = ET.XMLParser(target=_Ignored())
+        for chunk in chunks():
+            parser.feed(chunk)
+        parser.close()
+    except (ET.ParseError, LookupError) as exc:
+        return f"{name}: not well-formed: {exc}"
+    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+        return f"cannot read {name}: {exc}"
+    return None
+
+
+def _subtrees(archive: zipfile.ZipFile, name: str, wanted: Callable[[str, str], bool]) -> Iterator:
+    """Outermost elements of a member for which ``wanted(parent name, name)`` holds, each dropped after its turn."""
+    with archive.open(name) as member:
+        above: list = []
+        inside = 0
+        for event, elem in ET.iterparse(member, events=("start", "end")):
+            if event == "start":
+                if inside or wanted(local(above[-1].tag) if above else "", local(elem.tag)):
+                    inside += 1
+                above.append(elem)
+                continue
+            above.pop()
+            if inside:
+                inside -= 1
+                if inside:
+                    continue
+                yield elem
+            if above:
+                del above[-1][:]
+
+
+def _entries(parent: str, tree, names: tuple[str, ...]) -> Iterator:
+    """``tree`` itself if it has one of the names, then such entries of ``parent`` lists nested in it."""
+    if local(tree.tag) in names:
+        yield tree
+    for nested in (e for e in tree.iter() if local(e.tag) == parent):
+        yield from (e for e in nested if local(e.tag) in names)
+
+
+def _keep_first(found: dict, tree, names: tuple[str, ...]) -> None:
+    """Note the first element of each name."""
+    for name in names:
+        if name not in found:
+            first = next((e for e in tree.iter() if local(e.tag) == name), None)
+            if first is not None:
+                found[name] = first
+
+
+def _findings_records(archive_id: int, archive: zipfile.ZipFile, found: dict) -> Iterator[dict]:
+    """Issues and rules; the elements that describe the scan are left in ``found``."""
+    about = ("Build", "CreatedTS", "UUID")
+    lists = {("Vulnerabilities", "Vulnerability"), ("RuleInfo", "Rule")}
+    issues = rules = 0
+    for tree in _subtrees(archive, FINDINGS_MEMBER, lambda parent, name: (parent, name) in lists or (name in about and name not in found)):
+        _keep_first(found, tree, about)
+        for vuln in _entries("Vulnerabilities", tree, ("Vulnerability",)):
+            yield _issue(archive_id, issues, vuln)
+            issues += 1
+        for rule in _entries("RuleInfo", tree, ("Rule",)):
+            yield {"kind": "rule", "archive_id": archive_id, "seq": rules, "rule_id": rule.get("id"),
                    "metadata": _groups(child(rule, "MetaInfo"))}
-            seq += 1
+            rules += 1
 
 
-def _audit_records(archive_id: int, root, analysis_tag: str) -> Iterator[dict]:
+def _audit_records(archive_id: int, archive: zipfile.ZipFile, analysis_tag: str, found: dict) -> Iterator[dict]:
+    """Audited and removed issues; the element that describes the project is left in ``found``."""
+    about = ("ProjectInfo",)
+    entries = ("Issue", "RemovedIssue")
     seq = 0
-    for issues in (e for e in root.iter() if local(e.tag) == "IssueList"):
-        for item in issues:
+    for tree in _subtrees(
+        archive, AUDIT_MEMBER, lambda parent, name: (parent == "IssueList" and name in entries) or (name in about and name not in found)
+    ):
+        _keep_first(found, tree, about)
+        for item in _entries("IssueList", tree, entries):
             name = local(item.tag)
             if name == "Issue":
                 tag = next((t for t in children(item, "Tag") if t.get("id") == analysis_tag), None)
@@ -190,7 +267,7 @@ def _audit_records(archive_id: int, root, analysis_tag: str) -> Iterator[dict]:
                     "analysis": _text(child(tag, "Value")) if tag is not None else None,
                     "suppressed": item.get("suppressed") == "true",
                 }
-            elif name == "RemovedIssue":
+            else:
                 category = _text(child(item, "Category"))
                 if category is not None and ":" in category:
                     kind_type, subtype = (p.strip() for p in category.split(":", 1))
@@ -213,16 +290,11 @@ def _audit_records(archive_id: int, root, analysis_tag: str) -> Iterator[dict]:
                     "accuracy": _text(child(item, "Accuracy")),
                     "impact": _text(child(item, "Impact")),
                 }
-            else:
-                continue
             seq += 1
 
 
-def _project_record(archive_id: int, fvdl, audit) -> dict:
-    info = next((e for e in audit.iter() if local(e.tag) == "ProjectInfo"), None)
-    build = next((e for e in fvdl.iter() if local(e.tag) == "Build"), None)
-    created = next((e for e in fvdl.iter() if local(e.tag) == "CreatedTS"), None)
-    uuid = next((e for e in fvdl.iter() if local(e.tag) == "UUID"), None)
+def _project_record(archive_id: int, found: dict) -> dict:
+    info, build, created, uuid = (found.get(name) for name in ("ProjectInfo", "Build", "CreatedTS", "UUID"))
     loc = {}
     if build is not None:
         for e in children(build, "LOC"):
@@ -240,9 +312,10 @@ def _project_record(archive_id: int, fvdl, audit) -> dict:
     }
 
 
-def _filter_records(archive_id: int, root) -> Iterator[dict]:
+def _filter_records(archive_id: int, archive: zipfile.ZipFile) -> Iterator[dict]:
     seq = 0
-    for set_pos, fset in enumerate(e for e in root.iter() if local(e.tag) == "FilterSet"):
+    trees = _subtrees(archive, FILTER_MEMBER, lambda _, name: name == "FilterSet")
+    for set_pos, fset in enumerate(e for tree in trees for e in tree.iter() if local(e.tag) == "FilterSet"):
         enabled = fset.get("enabled") == "true"
         for flt in children(fset, "Filter"):
             yield {
@@ -257,9 +330,10 @@ def _filter_records(archive_id: int, root) -> Iterator[dict]:
             seq += 1
 
 
-def _alias_records(archive_id: int, root) -> Iterator[dict]:
+def _alias_records(archive_id: int, archive: zipfile.ZipFile) -> Iterator[dict]:
     seq = 0
-    for lst in (e for e in root.iter() if local(e.tag) == "ExternalList"):
+    trees = _subtrees(archive, EXTERNAL_MEMBER, lambda _, name: name == "ExternalList")
+    for lst in (e for tree in trees for e in tree.iter() if local(e.tag) == "ExternalList"):
         name = _text(child(lst, "Name"))
         for sc in children(lst, "Shortcut"):
             yield {"kind": "alias", "archive_id": archive_id, "seq": seq, "name": name, "shortcut": _text(sc)}
@@ -280,44 +354,29 @@ def archive_records(archive_id: int, content: bytes | None, analysis_tag: str =
         return
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        members = {i.filename: i for i in zf.infolist()}
+        members = set(zf.namelist())
     except (zipfile.BadZipFile, OSError, ValueError) as exc:
         yield error(f"not a zip archive: {exc}")
         return
-    if sum(i.file_size for i in members.values()) > MAX_UNCOMPRESSED_BYTES:
-        yield error("archive declares more uncompressed data than allowed")
-        return
     for required in (FINDINGS_MEMBER, AUDIT_MEMBER):
         if required not in members:
             yield error(f"missing {required}")
             return
 
-    def load(name: str):
-        try:
-            data = zf.read(name)
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
-            return None, f"cannot read {name}: {exc}"
-        root, reason = parse_document(data)
-        return root, (None if root is not None else f"{name}: {reason}")
-
-    fvdl, reason = load(FINDINGS_MEMBER)
-    if fvdl is None:
-        yield error(reason)
-        return
-    audit, reason = load(AUDIT_MEMBER)
-    if audit is None:
-        yield error(reason)
-        return
-    yield _project_record(archive_id, fvdl, audit)
-    yield from _findings_records(archive_id, fvdl)
-    yield from _audit_records(archive_id, audit, analysis_tag)
+    for required in (FINDINGS_MEMBER, AUDIT_MEMBER):
+        if reason := _fault(zf, required):
+            yield error(reason)
+            return
+    found: dict = {}
+    yield from _findings_records(archive_id, zf, found)
+    yield from _audit_records(archive_id, zf, analysis_tag, found)
+    yield _project_record(archive_id, found)
     for name, emit in ((FILTER_MEMBER, _filter_records), (EXTERNAL_MEMBER, _alias_records)):
         if name in members:
-            root, reason = load(name)
-            if root is None:
+            if reason := _fault(zf, name):
                 yield error(reason)
             else:
-                yield from emit(archive_id, root)
+                yield from emit(archive_id, zf)
 
 
 def parse_code_archives(archives: DataFrame, analysis_tag: str = ANALYSIS_TAG) -> DataFrame:

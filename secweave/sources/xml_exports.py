@@ -12,7 +12,7 @@ joins, grouping - is plain Spark.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from xml.parsers import expat
 
 from pyspark.sql import DataFrame
@@ -81,8 +81,8 @@ class _RootReached(Exception):
     """Ends the reading of a document's declarations."""
 
 
-def _declares_entities(body: str | bytes) -> bool:
-    """Whether the declarations before the root element define an entity."""
+def declares_entities(chunks: Iterable[str | bytes]) -> bool:
+    """Whether the declarations before the root element define an entity; reads no further than that element."""
     names: list[str] = []
 
     def stop(*_) -> None:
@@ -92,7 +92,9 @@ def _declares_entities(body: str | bytes) -> bool:
     parser.EntityDeclHandler = lambda name, *_: names.append(name)
     parser.StartElementHandler = stop
     try:
-        parser.Parse(body, True)
+        for chunk in chunks:
+            parser.Parse(chunk, False)
+        parser.Parse(b"", True)
     except (_RootReached, expat.ExpatError):
         pass
     return bool(names)
@@ -105,7 +107,7 @@ def parse_document(body: str | bytes | None):
     """
     if body is None:
         return None, "empty document"
-    if _declares_entities(body):
+    if declares_entities([body]):
         return None, "entity declarations are not accepted"
     try:
         return ET.fromstring(body), None

@@ -1,6 +1,7 @@
 """Documents that are unusual but valid are read whole; unreadable parts are named."""
 
 import io
+import tracemalloc
 import zipfile
 from types import SimpleNamespace
 
@@ -56,6 +57,33 @@ def test_broken_optional_member_is_named():
     assert "filtertemplate.xml" in records[1]["error"]
 
 
+def test_archives_of_any_declared_size_are_read():
+    issue = "<Vulnerability><InstanceInfo><InstanceID>i1</InstanceID></InstanceInfo></Vulnerability>"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("audit.fvdl", f"<F><Vulnerabilities>{issue}</Vulnerabilities></F>")
+        z.writestr("audit.xml", "<P/>")
+        z.writestr("sources.bin", b"")
+        # The archive's directory states a made-up size for a member that is never read.
+        z.getinfo("sources.bin").file_size = 3 << 30
+    assert sorted(r["kind"] for r in archive_records(1, out.getvalue())) == ["issue", "project"]
+
+
+def test_archive_members_are_not_held_whole():
+    issue = f"<Vulnerability><InstanceInfo><InstanceID>i</InstanceID></InstanceInfo><Note>{'n' * 2000}</Note></Vulnerability>"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("audit.fvdl", f"<F><Vulnerabilities>{issue * 10_000}</Vulnerabilities><Text>{'<a>b</a>' * 200_000}</Text></F>")
+        z.writestr("audit.xml", "<P/>")
+    content = out.getvalue()
+    tracemalloc.start()
+    try:
+        assert sum(r["kind"] == "issue" for r in archive_records(1, content)) == 10_000
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def _session(master, current=None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: current)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))

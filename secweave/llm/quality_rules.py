@@ -43,22 +43,14 @@ RULES = (
 )
 
 
-#: A text may have up to 2**28 windows; the other bits of a sort key hold the window's hash.
-_POSITION_BITS = 28
-
-
 def _covered(hashes: Column, width: int) -> Column:
     """Words inside windows whose hash occurs twice or more; ``hashes`` has one entry per window."""
 
-    low = (1 << _POSITION_BITS) - 1
-
     def count(ranked: Column) -> Column:
-        at = lambda x: x.bitwiseAND(F.lit(low)).cast("int")
-        hash_at = lambda x: F.get(hashes, at(x))
-        same = lambda x, i: F.coalesce(hash_at(F.get(ranked, i - 1)) == hash_at(x), F.lit(False)) | F.coalesce(
-            hash_at(F.get(ranked, i + 1)) == hash_at(x), F.lit(False)
+        same = lambda x, i: F.coalesce(F.get(ranked, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(
+            F.get(ranked, i + 1)["h"] == x["h"], F.lit(False)
         )
-        starts = F.sort_array(F.transform(F.filter(ranked, same), at))
+        starts = F.sort_array(F.transform(F.filter(ranked, same), lambda x: x["i"]))
         return F.aggregate(
             starts,
             F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -66,8 +58,8 @@ def _covered(hashes: Column, width: int) -> Column:
             lambda a: a["n"],
         )
 
-    # High bits of the hash and the position in one number: equal windows become neighbours by one plain sort.
-    ranked = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+    # Sorted by the whole hash, equal windows are neighbours.
+    ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(let(ranked, count))
 
 

@@ -5,10 +5,11 @@ Each function reads whole tables, applies one operator and returns one row per d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from secweave.llm import decontamination, language, licenses, mixing, passage_quality, secrets, similarity_join, toxicity, warc
+from secweave.llm import decontamination, language, licenses, mixing, passage_quality, periodic_runs, phrases
+from secweave.llm import repeated_passages, secrets, similarity_join, toxicity, warc
 from secweave.llm import quality_rules as rules
 from secweave.llm.arrow import labelled_sample
 from secweave.llm.columns import PUNCTUATION, words
@@ -127,3 +128,35 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 percent or more."""
     return similarity_join.similar_texts(_table(spark, base, "documents"), n=3, percent=90)
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    kept = repeated_passages.remove_repeats(_table(spark, base, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+#: Phrases listed per language.
+TOP_PHRASES = 2_000
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The highest-scoring phrases of every language."""
+    found = phrases.mine_phrases(_table(spark, base, "documents"), longest=5, least=100)
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_PHRASES)
+    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("_longest")["start"]).alias("start"), F.col("_longest")["length"].alias("length"), (-F.col("_longest")["period"]).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        digest(F.array_join(lines, "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )

@@ -114,3 +114,29 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     np.cumsum(_CODES[data] * _power(_BASE, "base", len(data)), out=running[1:])
     hashes = mix((running[ends] - running[starts]) * _power(_INVERSE, "inverse", len(data) + 1)[starts])
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each place on; the last ``width - 1`` places have none."""
+    count = len(hashes)
+    if count < width:
+        return np.empty(0, np.uint64)
+    running = np.zeros(count + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, "base", count), out=running[1:])
+    return mix((running[width:] - running[:-width]) * _power(_INVERSE, "inverse", count)[: count - width + 1])
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Per text, the words marked in ``keep`` with one space between them."""
+    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    ends = np.cumsum(lengths)
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+    data = np.append(words.data, np.uint8(32))[places]
+    data[ends - 1] = 32
+    # Each text ends before the space behind its last word.
+    kept = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+    bounds = np.concatenate([[0], ends])[kept]
+    last = bounds[1:][np.diff(kept) > 0] - 1
+    data = np.delete(data, last)
+    bounds = bounds - np.concatenate([[0], np.cumsum(np.diff(kept) > 0)])
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())

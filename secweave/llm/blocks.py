@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +41,36 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, bucketed by ``block``."""
+def _stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """The rows written to a new folder of the shared checkpoint folder, bucketed by ``block``."""
     spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    writer = rows.write.option("path", scratch_path(spark, "blocks")).option("compression", "zstd")
+    writer = rows.write.option("path", folder or scratch_path(spark, "blocks")).option("compression", "zstd")
     writer.bucketBy(_partitions(spark), "block").saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name goes: the files are outside the warehouse
     return stored
 
 
-def pack_texts(docs: DataFrame, order: str, text: str = "text") -> DataFrame:
+@contextmanager
+def texts_for_a_while(docs: DataFrame, order: str, text: str = "text", block_bytes: int | None = None) -> Iterator[DataFrame]:
+    """Blocks as ``pack_texts`` makes them, whose files go when the ``with`` block ends."""
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "texts")
+    try:
+        yield pack_texts(docs, order, text, block_bytes, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def pack_texts(docs: DataFrame, order: str, text: str = "text", block_bytes: int | None = None, folder: str | None = None) -> DataFrame:
     """Blocks with one array per column of ``docs``, in the order of the integer column ``order`` (nulls last)."""
-    fields = docs.schema
+    fields, block_bytes = docs.schema, block_bytes or BLOCK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in chunks(batch, text, BLOCK_BYTES):
+            for part in chunks(batch, text, block_bytes):
                 part = part.take(pc.sort_indices(part.column(order)))
                 offsets = pa.array([0, len(part)], pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, c) for c in part.columns]
@@ -65,7 +78,7 @@ def pack_texts(docs: DataFrame, order: str, text: str = "text") -> DataFrame:
                 number += 1
 
     types = T.StructType([T.StructField("block", T.LongType()), *[T.StructField(f.name, T.ArrayType(f.dataType)) for f in fields]])
-    return _stored(docs.mapInArrow(run, types))
+    return _stored(docs.mapInArrow(run, types), folder)
 
 
 def each_block(blocks: DataFrame, compute: Callable[[Row], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -75,6 +88,7 @@ def each_block(blocks: DataFrame, compute: Callable[[Row], Iterator[pa.RecordBat
         for batch in batches:
             for i in range(len(batch)):
                 yield from compute({name: batch.column(name)[i] for name in batch.schema.names})
+                pa.default_memory_pool().release_unused()
 
     return blocks.mapInArrow(run, schema)
 
@@ -92,12 +106,8 @@ def join_blocks(blocks: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def unpack(value: pa.Scalar, dtype: type) -> np.ndarray:
-    """Numbers of a binary field; of a list of such fields, all in a row; of null, none."""
-    if not value.is_valid:
-        return np.empty(0, dtype)
-    if isinstance(value, pa.ListScalar):
-        return np.concatenate([np.empty(0, dtype), *[np.frombuffer(v.as_buffer(), dtype) for v in value.values if len(v.as_buffer())]])
-    return np.frombuffer(value.as_buffer(), dtype)
+    """Numbers of a binary field; null has none."""
+    return np.frombuffer(value.as_buffer(), dtype) if value.is_valid else np.empty(0, dtype)
 
 
 def packed(values: Sequence[np.ndarray]) -> pa.Array:
@@ -105,8 +115,26 @@ def packed(values: Sequence[np.ndarray]) -> pa.Array:
     return pa.array([np.ascontiguousarray(v).tobytes() for v in values], pa.binary())
 
 
+def _by_byte(values: Sequence[np.ndarray]) -> pa.Array:
+    """One binary field per array: all first bytes, then all second ones, and so on.
+
+    High bytes of sorted or small numbers are alike, so a shuffle compresses them away.
+    """
+    return packed([v.view(np.uint8).reshape(len(v), v.itemsize).T for v in values])
+
+
+def _from_bytes(field: pa.Scalar, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(field.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype)[:, 0]
+
+
+def answers(value: pa.Scalar, dtype: type) -> np.ndarray:
+    """The answers to a block's keys, in the order of the keys."""
+    return np.concatenate([np.empty(0, dtype), *[_from_bytes(v, dtype) for v in value.values or ()]])
+
+
 def ask(blocks: DataFrame, question: Question, answer: Answer, name: str) -> DataFrame:
-    """A table of blocks with a column ``name``: the answers to a block's keys, in the order of the keys."""
+    """A table of blocks with a column ``name`` that ``answers`` reads: the answers to each block's keys."""
     groups = _partitions(blocks.sparkSession) * _SPREAD
 
     def send(row: Row) -> Iterator[pa.RecordBatch]:
@@ -118,20 +146,20 @@ def ask(blocks: DataFrame, question: Question, answer: Answer, name: str) -> Dat
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(group[first].astype(np.int32)), pa.array(np.full(len(first), row["block"].as_py())),
-                    packed([keys[a:b] for a, b in bounds]), packed([values[a:b] for a, b in bounds]),
+                    _by_byte([keys[a:b] for a, b in bounds]), _by_byte([values[a:b] for a, b in bounds]),
                 ],
                 names=["group", "block", "keys", "values"],
             )
 
     def reply(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in rows["keys"]]
+        keys = [_from_bytes(k, np.uint64) for k in rows["keys"]]
         counts = np.array([len(k) for k in keys])
-        values = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in rows["values"]])
+        values = np.concatenate([_from_bytes(v, np.int64) for v in rows["values"]])
         number = np.unique(np.concatenate(keys), return_inverse=True)[1]
         if len(values) < len(number):
             values = np.zeros(len(number), np.int64)
-        answers = answer(number, values, np.repeat(rows["block"].to_numpy(), counts))
-        return pa.table({"block": rows["block"], "group": rows["group"], "answer": packed(np.split(answers, np.cumsum(counts)[:-1]))})
+        replies = answer(number, values, np.repeat(rows["block"].to_numpy(), counts))
+        return pa.table({"block": rows["block"], "group": rows["group"], "answer": _by_byte(np.split(replies, np.cumsum(counts)[:-1]))})
 
     sent = each_block(blocks, send, "group int, block bigint, keys binary, values binary")
     replies = sent.groupBy("group").applyInArrow(reply, "block bigint, group int, answer binary")

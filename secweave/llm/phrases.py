@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secweave.llm.blocks import Row, ask, each_block, join_blocks, pack_texts, packed, store_blocks, unpack
+from secweave.llm.blocks import BLOCK_BYTES, Row, answers, ask, each_block, join_blocks, packed
+from secweave.llm.blocks import store_blocks, texts_for_a_while, unpack
 from secweave.llm.columns import broadcast_up_to
 from secweave.llm.words import chunks, mix, split_words
 
@@ -111,7 +112,7 @@ def _word_relation(blocks: DataFrame, least: int) -> DataFrame:
 
     def relate(row: Row) -> Iterator[pa.RecordBatch]:
         words = Occurrences(row)
-        fields, place = _frequent(words.position, words.keys, unpack(row["totals"], np.int64))
+        fields, place = _frequent(words.position, words.keys, answers(row["totals"], np.int64))
         order = np.argsort(place)
         names, spellings = (np.array(v, object)[np.argsort(order)] if len(v) else [] for v in words.labels(place[order]))
         strings = [pa.array([list(v)], pa.list_(pa.string())) for v in (names, spellings)]
@@ -125,11 +126,13 @@ def _word_relation(blocks: DataFrame, least: int) -> DataFrame:
 
 def _next_relation(shorter: DataFrame, words: DataFrame, length: int, least: int) -> DataFrame:
     fields = ("position", "item", "key")
-    both = join_blocks(shorter.select("block", *fields), words.select("block", *[F.col(c).alias(f"word_{c}") for c in fields]))
+    both = words.select("block", *[F.col(c).alias(f"word_{c}") for c in fields], *(fields if length == 2 else ()))
+    if length > 2:
+        both = join_blocks(both, shorter.select("block", *fields))
     totals = ask(both, lambda row: _counted(_joined(row, length)[1]), _totals(least), "totals")
 
     def relate(row: Row) -> Iterator[pa.RecordBatch]:
-        fields, _ = _frequent(*_joined(row, length), unpack(row["totals"], np.int64))
+        fields, _ = _frequent(*_joined(row, length), answers(row["totals"], np.int64))
         columns = [pa.array([row["block"].as_py()]), *[packed([f]) for f in fields]]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "position", "item", "key", "total", "first"])
 
@@ -189,17 +192,18 @@ def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, text: str
     there.  Other columns are not read.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    blocks = pack_texts(docs.withColumn("order", F.lit(0)), "order")
 
     def count_words(row: Row) -> Iterator[pa.RecordBatch]:
         for words, groups in Occurrences(row).parts:
             yield pa.RecordBatch.from_arrays([groups, pa.array(words.counts)], names=["lang", "n"])
 
-    sizes = each_block(blocks, count_words, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n"))
-    relations = [_word_relation(blocks, least)]
+    # Once the words are related, the texts are not needed any more: they would be a third of all files.
+    with texts_for_a_while(docs.withColumn("order", F.lit(0)), "order", block_bytes=BLOCK_BYTES // 4) as blocks:
+        sizes = each_block(blocks, count_words, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
+        relations = [_word_relation(blocks, least)]
     for length in range(2, longest + 1):
         relations.append(_next_relation(relations[-1], relations[0], length, least))
-    found = _phrases(relations).join(broadcast_up_to(sizes.checkpoint(), 100_000), "lang")
+    found = _phrases(relations).join(broadcast_up_to(sizes, 100_000), "lang")
     score = """transform(cuts, (c, k) -> struct(
         (cast(1000 as decimal(4,0)) * cast(a as decimal(16,0)) * cast(n as decimal(17,0)))
             div (cast(c.l as decimal(18,0)) * cast(c.r as decimal(18,0))) as score,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secweave.llm.blocks import Row, ask, each_block, join_blocks, pack_texts, unpack
+from secweave.llm.blocks import Row, answers, ask, each_block, join_blocks, pack_texts
 from secweave.llm.words import Words, chunks, join_words, split_words, window_hashes
 
 #: Perfect difference covers: all differences modulo the period are differences of two members.
@@ -90,7 +90,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
     def repeated_anchors(passages: Passages, row: Row) -> np.ndarray:
         at, hashes = passages.anchors()
         _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        return at[((times > 1) | (unpack(row["elsewhere"], np.uint8) > 0))[number]]
+        return at[((times > 1) | (answers(row["elsewhere"], np.uint8) > 0))[number]]
 
     def ask_anchors(row: Row) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(Passages(row["text"].values, width).anchors()[1]), np.empty(0, np.int64)
@@ -106,7 +106,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, text: str = "text", doc_id:
         passages = Passages(row["text"].values, width)
         at, hashes = passages.windows(repeated_anchors(passages, row))
         _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        again = (unpack(row["later"], np.uint8) > 0)[number]
+        again = (answers(row["later"], np.uint8) > 0)[number]
         again |= first[number] != np.arange(len(at))
         change = np.zeros(len(passages.hashes) + 1, np.int64)
         change[at[again]] += 1

@@ -182,23 +182,6 @@ def recurring_scan_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def finding_trend(rows: DataFrame) -> DataFrame:
-    """Per finding key across recurring exports: first and last export it appears in, exports and rows.
-
-    Shows which findings persist between scans and which were fixed (last export
-    before the newest).  A keyed aggregate with map-side partial aggregation; the
-    distinct export count is taken after reducing to (key, export).
-    """
-    r = with_host(rows)
-    per_file = r.groupBy(*DEDUP_KEY, "scan_file").agg(F.count(F.lit(1)).alias("_n"))
-    return per_file.groupBy(*DEDUP_KEY).agg(
-        F.min("scan_file").alias("first_file"),
-        F.max("scan_file").alias("last_file"),
-        F.count(F.lit(1)).alias("exports"),
-        F.sum("_n").alias("rows"),
-    )
-
-
 def merge_by_name(kept: DataFrame) -> DataFrame:
     """Per finding name, each other column's distinct values in report order, joined by comma."""
     order = nulls_last_key("ip_address", "port", "cve")

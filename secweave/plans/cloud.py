@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators import cloud as ops
+from secweave.operators import history
 from secweave.operators import tickets as tk
 from secweave.sources import cloud_json
 from secweave.sources.tables import read_table
@@ -40,7 +41,28 @@ def cloud_region_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comparison_report_items(spark: SparkSession, base: str) -> DataFrame:
-    return ops.comparison_report_items(read_table(spark, base, "cloud_checks"))
+    """Cloud findings of each account's first and latest collection side by side, for a review report."""
+    return history.comparison_report_items(read_table(spark, base, "cloud_collections"))
+
+
+def cloud_rule_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Resources that began to fail or pass a cloud rule from one collection to the next."""
+    return history.cloud_rule_drift(read_table(spark, base, "cloud_collections"))
+
+
+def cloud_report_delta(spark: SparkSession, base: str) -> DataFrame:
+    """How the flagged items of each cloud finding changed from one report of an account to the next."""
+    reports = read_table(spark, base, "cloud_reports")
+    return history.cloud_report_delta(cloud_json.readable_reports(reports), cloud_json.report_findings(reports))
+
+
+def stale_tickets(spark: SparkSession, base: str) -> DataFrame:
+    """Open tickets whose cloud finding is gone from every account's latest report, so that they can be closed."""
+    reports = read_table(spark, base, "cloud_reports")
+    gone = history.gone_findings(cloud_json.readable_reports(reports), cloud_json.report_findings(reports))
+    return open_tickets(spark, base).join(gone, F.col("summary") == F.col("description")).select(
+        "key", "summary", "status", F.col("last_seen").cast("timestamp").alias("last_seen")
+    )
 
 
 def read_cloud_findings(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secweave.operators import history
 from secweave.operators import scans as ops
 from secweave.sources.tables import read_table
 from secweave.sources.writers import write_bundle, write_table
@@ -39,7 +40,17 @@ def run_recurring_scan_report(spark: SparkSession, base: str, out: str) -> str:
 
 
 def finding_trend(spark: SparkSession, base: str) -> DataFrame:
-    return ops.finding_trend(scan_rows(spark, base))
+    return history.finding_trend(scan_rows(spark, base), read_table(spark, base, "scan_exports"))
+
+
+def scan_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Findings new, persisting and fixed from one export of a scan scope to the next."""
+    return history.scan_delta(scan_rows(spark, base), read_table(spark, base, "scan_exports"))
+
+
+def remediation_times(spark: SparkSession, base: str) -> DataFrame:
+    """How many findings each scope opened and fixed by severity, and how long fixing took."""
+    return history.remediation_times(scan_rows(spark, base), read_table(spark, base, "scan_exports"))
 
 
 def merge_by_name(spark: SparkSession, base: str) -> DataFrame:

@@ -228,26 +228,6 @@ def test_hide_rules_match_python(spark, data_dir):
     assert any(want.values()) and got == want
 
 
-def test_comparison_report_items_match_python(spark, data_dir):
-    base = f"{data_dir}/sf0.01"
-    checks = read_table(spark, base, "cloud_checks")
-    clean = [r.asDict() for r in cloud.clean_checks(checks).collect()]
-    failing = [r for r in clean if r["status"] == "FAIL"]
-    first_account = {}
-    for r in failing:
-        t = r["rule_title"]
-        first_account[t] = min(first_account.get(t, r["account"]), r["account"])
-    groups = defaultdict(lambda: (set(), set()))
-    for r in failing:
-        before, after = groups[(r["rule_title"], r["resource_type"])]
-        (before if r["account"] == first_account[r["rule_title"]] else after).add(r["resource"])
-    counts = {k: (len(b), len(a)) for k, (b, a) in groups.items()}
-    order = sorted(counts, key=lambda k: (-counts[k][0], k[0], k[1]))
-    want = {k: (i + 1, *counts[k]) for i, k in enumerate(order)}
-    got = {(r.title, r.service): (r.number, r.before, r.after) for r in cloud.comparison_report_items(checks).collect()}
-    assert got == want
-
-
 def test_sort_by_ip_and_issue_listing_numbering_match_python(spark, data_dir):
     import ipaddress
 

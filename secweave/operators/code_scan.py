@@ -96,6 +96,20 @@ def code_audits(records: DataFrame) -> DataFrame:
     return of_kind(records, "audit").select("archive_id", "seq", "instance_id", "analysis", "suppressed")
 
 
+def audit_edits(records: DataFrame) -> DataFrame:
+    """When each audited issue was last edited, as UTC wall-clock time; null if absent or unreadable.
+
+    Understood are ISO 8601 times with or without offset and times like ``Mar 5, 2026 3:04:05 PM``; without an
+    offset they are UTC.
+    """
+    text = F.trim("edit_time")
+    moment = F.convert_timezone(F.current_timezone(), F.lit("UTC"), text.try_cast("timestamp").cast("timestamp_ntz"))
+    wall = F.coalesce(text.try_cast("timestamp_ntz"), F.try_to_timestamp(text, F.lit("MMM d, yyyy h:mm:ss a")).cast("timestamp_ntz"))
+    return of_kind(records, "audit").select(
+        "archive_id", "instance_id", F.when(text.rlike(r"\d(Z|[+-]\d\d(:?\d\d)?)$") & text.contains(":"), moment).otherwise(wall).alias("edited_at")
+    )
+
+
 def removed_issues(records: DataFrame) -> DataFrame:
     return of_kind(records, "removed").select(
         "archive_id", "seq", "instance_id", "type", "subtype", F.lit(REMOVED_KINGDOM).alias("kingdom"),

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secweave.operators import assets
 from secweave.operators import network as ops
+from secweave.operators.tickets import resolve_hosts
 from secweave.session import materialize
 from secweave.sources import xml_exports as xml
 from secweave.sources.tables import read_table
@@ -152,3 +154,13 @@ def run_compliance_report(spark: SparkSession, base: str, out: str) -> str:
     records = policy_records(spark, base)
     write_table(xml.quarantine(records), f"{out}/quarantine", "parquet")
     return write_table(compliance_report(spark, base), f"{out}/report", "csv")
+
+
+def asset_register(spark: SparkSession, base: str) -> DataFrame:
+    """All assets that were scanned or are in the inventory, to show which ones no scanner covers."""
+    records = network_records(spark, base)
+    tests = xml.host_tests(records).select("export_id", "address", "test_id").union(xml.service_tests(records).select("export_id", "address", "test_id"))
+    return assets.asset_register(
+        read_table(spark, base, "scan_rows"), _exports(spark, base), xml.nodes(records), tests, ops.score_definitions(xml.vuln_defs(records)),
+        resolve_hosts(read_table(spark, base, "host_inventory"), read_table(spark, base, "dns_records")),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -68,6 +69,7 @@ CODE_RECORD = T.StructType(
         T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
         T.StructField("analysis", T.StringType()),
         T.StructField("suppressed", T.BooleanType()),
+        T.StructField("edit_time", T.StringType()),
         T.StructField("name", T.StringType()),
         T.StructField("version_id", T.StringType()),
         T.StructField("scan_uuid", T.StringType()),
@@ -187,7 +189,7 @@ def _fault(archive: zipfile.ZipFile, name: str) -> str | None:
         parser.close()
     except (ET.ParseError, LookupError) as exc:
         return f"{name}: not well-formed: {exc}"
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as exc:  # also encrypted and unknown packings
         return f"cannot read {name}: {exc}"
     return None
 
@@ -266,6 +268,7 @@ def _audit_records(archive_id: int, archive: zipfile.ZipFile, analysis_tag: str,
                     "instance_id": item.get("instanceId"),
                     "analysis": _text(child(tag, "Value")) if tag is not None else None,
                     "suppressed": item.get("suppressed") == "true",
+                    "edit_time": _text(child(item, "EditTime")),
                 }
             else:
                 category = _text(child(item, "Category"))

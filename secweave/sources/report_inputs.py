@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from secweave.sources.scans import number_lines
+from secweave.sources.headed_csv import read_all_headed
 
 # Header of each input layout and the column each header lands in, in file order.
 LAYOUTS: dict[str, list[tuple[str, str]]] = {
@@ -58,22 +58,12 @@ TICKET_SCHEMA = T.StructType(
 def read_report_input(spark: SparkSession, paths: Sequence[str] | str, layout: str) -> DataFrame:
     """Read analyst-edited CSV files of one layout as strings, with the file and line of each record.
 
-    Every header of the layout must be present (a missing one fails the read instead
-    of binding columns by position); extra columns are ignored.  Cells may span lines.
+    Columns are found by header in each file; a missing one is an error and others are ignored.  Cells may
+    span lines.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown report layout {layout!r}; known: {sorted(LAYOUTS)}")
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(paths)
-    missing = [h for h, _ in LAYOUTS[layout] if h not in raw.columns]
-    if missing:
-        raise ValueError(f"{layout} input lacks columns {missing}")
-    numbered = number_lines(
-        raw.withColumn("scan_file", F.col("_metadata.file_path")).withColumn("_pos", F.monotonically_increasing_id())
-    )
-    return numbered.select(
-        F.col("scan_file").alias("report_file"), "line_no",
-        *[F.col(f"`{h}`").alias(name) for h, name in LAYOUTS[layout]],
-    )
+    return read_all_headed(spark, paths, LAYOUTS[layout]).withColumnRenamed("file", "report_file")
 
 
 def read_cloud_checks(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

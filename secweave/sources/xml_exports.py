@@ -160,7 +160,7 @@ POLICY_RECORD = T.StructType(
 
 
 def network_records(export_id: int, body: str | None) -> Iterator[dict]:
-    """Host tests, service tests and vulnerability definitions of one network export."""
+    """Nodes, host tests, service tests and vulnerability definitions of one network export."""
     root, error = parse_document(body)
     if root is None:
         yield {"kind": "error", "export_id": export_id, "error": error}
@@ -184,6 +184,7 @@ def network_records(export_id: int, body: str | None) -> Iterator[dict]:
         return rec
 
     for node in (e for e in root.iter() if local(e.tag) == "node"):
+        yield {"kind": "node", "export_id": export_id, "address": node.get("address")}
         for tests in children(node, "tests"):
             for test in children(tests, "test"):
                 yield test_record("host_test", node, test, {})
@@ -312,6 +313,11 @@ def quarantine(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "error").select("export_id", F.col("error").alias("reason"))
 
 
+def nodes(records: DataFrame) -> DataFrame:
+    """Scanned addresses, with or without tests."""
+    return records.where(F.col("kind") == "node").select("export_id", "address")
+
+
 def host_tests(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "host_test").select(
         "export_id", "seq", "address", "hostnames", "test_id", "scan_id", "status", clean_text("evidence").alias("evidence")

@@ -2,7 +2,8 @@
 
 A sentence's score is a logistic function of its words; a document is toxic if any sentence is, so
 its probability is the noisy-or of its sentences.  Trained from document labels alone, the sentence
-scores then show which sentences offend.
+scores then show which sentences offend.  A sentence without a telling word adds nothing, and the chance
+of harm that no word shows counts once per document: a text does not turn toxic by being long.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from secweave.llm.arrow import adam, annotate, segments
-from secweave.llm.words import chunks, split_words, text_bytes
+from secweave.llm.words import chunks, mix, split_words, text_bytes
 
 _BYTES = np.arange(256)
 _LETTERS = ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
@@ -36,56 +37,61 @@ def _sentences(column: pa.Array):
 
 @dataclass
 class ToxicityModel:
-    """Word weights and bias of the sentence scorer."""
+    """Word weights and bias of the sentence scorer, and the same for a document that shows nothing."""
 
     weights: np.ndarray
     bias: float
+    base: float
 
 
-def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 6.0, min_texts: int = 4) -> ToxicityModel:
+def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 6.0, min_places: int = 4) -> ToxicityModel:
     """Fit on whole labelled texts (columns text, label "0"/"1").
 
-    Only words that at least ``min_texts`` toxic texts hold, and ``evidence`` standard deviations more of them
-    than chance would have it, get a weight.  Without both labels the model scores
+    Only words that toxic texts hold in at least ``min_places`` different places, and ``evidence`` standard deviations
+    more often than chance would have it, get a weight.  Without both labels the model scores
     every text by the sample's base rate.
     """
     sample = sample.combine_chunks()
     y = sample.column("label").to_numpy(zero_copy_only=False).astype(str) == "1"
     if not len(y) or y.all() or not y.any():
-        return ToxicityModel(np.zeros(1 << _BITS), 20.0 if len(y) and y.all() else -20.0)
-    features, sentences, owner, texts, toxic, done, told = [], [], [], 0, 0, 0, 0
+        return ToxicityModel(np.zeros(1 << _BITS), 0.0, 20.0 if len(y) and y.all() else -20.0)
+    features, sentences, owner, before, done, told = [], [], [], [], 0, 0
     for part in (part for batch in sample.to_batches() for part in chunks(batch, "text")):
         found, starts, rows, words = _sentences(part.column("text"))
-        held = np.unique(words.rows * (1 << _BITS) + found)
-        held, marked = held & ((1 << _BITS) - 1), y[done + (held >> _BITS)]
-        texts = texts + np.bincount(held, minlength=1 << _BITS)
-        toxic = toxic + np.bincount(held[marked], minlength=1 << _BITS)
         features.append(found.astype(np.int32))
         sentences.append((told + np.repeat(np.arange(len(rows)), np.diff(starts))).astype(np.int32))
         owner.append(done + rows)
+        before.append(np.roll(words.hashes, 1))
         done, told = done + len(part), told + len(rows)
-    features, sentences, owner = (np.concatenate(x) for x in (features, sentences, owner))
-    # Words that toxic texts hold far more often than chance would have it.
-    expected = texts * y.mean()
-    known = (toxic >= min_texts) & (toxic - expected > evidence * np.sqrt(expected + 1))
+    features, sentences, owner, before = (np.concatenate(x) for x in (features, sentences, owner, before))
+    # Words that toxic texts hold far more often than chance would have it.  Behind the same word a word counts
+    # once, however many copies of its text there are, else every word of a text with many copies would be telling.
+    marked = y[owner[sentences]]
+    context = mix(before + features.astype(np.uint64)) * np.uint64(2) + marked
+    new = np.unique(context, return_index=True)[1]
+    texts = np.bincount(features[new], minlength=1 << _BITS)
+    toxic = np.bincount(features[new][marked[new]], minlength=1 << _BITS)
+    expected = texts * marked[new].mean()
+    known = (toxic >= min_places) & (toxic - expected > evidence * np.sqrt(expected + 1))
     ids = np.cumsum(known) - 1
     used = known[features]
-    sentence, feature = sentences[used], ids[features[used]]
+    telling, sentence = np.unique(sentences[used], return_inverse=True)
+    feature, owner = ids[features[used]], owner[telling]
     order = np.searchsorted(owner, np.arange(len(y) + 1))
     balance = np.where(y, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    p = {"w": np.zeros(int(known.sum())), "b": np.array([-7.0])}
+    p = {"w": np.zeros(int(known.sum())), "b": np.array([-4.0]), "c": np.array([-4.0])}
 
     def gradients(step: int) -> dict[str, np.ndarray]:
         z = p["b"][0] + np.bincount(sentence, p["w"][feature], len(owner))
-        total = np.clip(segments(order, np.logaddexp(0, z)), 1e-9, 50)
+        total = np.clip(segments(order, np.logaddexp(0, z)) + np.logaddexp(0, p["c"][0]), 1e-9, 50)
         slope = balance * np.where(y, -1 / np.expm1(total), 1.0) / len(y)
         dz = slope[owner] / (1 + np.exp(-np.maximum(z, -500)))
-        return {"w": np.bincount(feature, dz[sentence], len(p["w"])), "b": np.array([dz.sum()])}
+        return {"w": np.bincount(feature, dz[sentence], len(p["w"])), "b": np.array([dz.sum()]), "c": np.array([slope.sum() / (1 + np.exp(-p["c"][0]))])}
 
     adam(p, gradients, steps, 0.3)
     weights = np.zeros(1 << _BITS)
     weights[known] = p["w"]
-    return ToxicityModel(weights, float(p["b"][0]))
+    return ToxicityModel(weights, float(p["b"][0]), float(p["c"][0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5, keep_text: bool = True) -> DataFrame:
@@ -97,9 +103,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
 
     def compute(column: pa.Array) -> list[pa.Array]:
         features, starts, owner, words = _sentences(column)
-        z = model.bias + segments(starts, model.weights[features])
+        telling = segments(starts, (model.weights[features] != 0).astype(float)) > 0
+        z = np.where(telling, model.bias + segments(starts, model.weights[features]), -np.inf)
         order = np.searchsorted(owner, np.arange(len(column) + 1))
-        score = -np.expm1(-segments(order, np.logaddexp(0, z)))
+        base = np.where(np.diff(order) > 0, np.logaddexp(0, model.base), 0)
+        score = -np.expm1(-segments(order, np.logaddexp(0, z)) - base)
         p = 1 / (1 + np.exp(-np.maximum(z, -500)))
         bad = np.flatnonzero(p >= threshold)
         chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])

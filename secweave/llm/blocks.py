@@ -65,20 +65,30 @@ def texts_for_a_while(docs: DataFrame, order: str, text: str = "text", block_byt
 
 def pack_texts(docs: DataFrame, order: str, text: str = "text", block_bytes: int | None = None, folder: str | None = None) -> DataFrame:
     """Blocks with one array per column of ``docs``, in the order of the integer column ``order`` (nulls last)."""
-    fields, block_bytes = docs.schema, block_bytes or BLOCK_BYTES
+    block_bytes = block_bytes or BLOCK_BYTES
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batch, text, block_bytes):
+            yield part.take(pc.sort_indices(part.column(order)))
+
+    return pack_rows(docs, parts, folder)
+
+
+def pack_rows(rows: DataFrame, parts: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], folder: str | None = None) -> DataFrame:
+    """Blocks with one array per column of ``rows``; ``parts`` cuts a batch into what one block holds."""
+    fields = rows.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in chunks(batch, text, block_bytes):
-                part = part.take(pc.sort_indices(part.column(order)))
+            for part in parts(batch):
                 offsets = pa.array([0, len(part)], pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, c) for c in part.columns]
                 yield pa.RecordBatch.from_arrays([pa.array([number]), *lists], names=["block", *fields.names])
                 number += 1
 
     types = T.StructType([T.StructField("block", T.LongType()), *[T.StructField(f.name, T.ArrayType(f.dataType)) for f in fields]])
-    return _stored(docs.mapInArrow(run, types), folder)
+    return _stored(rows.mapInArrow(run, types), folder)
 
 
 def each_block(blocks: DataFrame, compute: Callable[[Row], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

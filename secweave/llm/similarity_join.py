@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from secweave.llm.arrow import annotate
 from secweave.llm.columns import broadcast_up_to
 from secweave.llm.components import connected_components
+from secweave.llm.meeting_keys import meeting_sets
 from secweave.llm.words import chunks, mix, split_words
-from secweave.session import checkpoint_dir, scratch_path
+from secweave.session import checkpoint_dir
 
 _WORD_BITS, _GRAM_BITS = 16, 22
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
 BLOCK_SETS, BLOCK_GRAMS = 1024, 3 << 17
 _BROADCAST_ROWS = 2_000_000
-#: Rounds of dropping sets that share too few keys to have a partner.
-_PRUNING_ROUNDS = 3
 
 
 @dataclass
@@ -226,14 +225,6 @@ def _with_small_batches(links: DataFrame) -> DataFrame:
         conf.set(setting, before)
 
 
-def _written(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared checkpoint folder: columns packed, a fraction of a checkpoint's size."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "pairs")
-    rows.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -250,20 +241,7 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
 
     # Rows of ``filled`` hold all rare n-grams of a text: they stay in place as long as the ids can be broadcast.
     first = filled.join(broadcast_up_to(members.where("id = class").select("id"), _BROADCAST_ROWS), "id", "left_semi")
-    # A set takes part in two levels as two nodes, so clusters do not chain from short texts to long ones.
-    nodes = first.select("id", "rare", F.explode(F.array("lower", "upper")).alias("_l")).select(
-        (F.col("id") * 2 + F.pmod("_l.level", F.lit(2))).alias("node"), "rare", "_l.*"
-    )
-    least = nodes.select("node", "least")
-    keyed = nodes.select("node", "level", F.explode(F.slice("rare", F.lit(1), F.col("prefix").cast("int"))).alias("gram"))
-    keyed = keyed.select("node", F.xxhash64("gram", "level").alias("key"))
-    hubs = lambda rows: rows.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub <> other").select("key", "hub")
-    for _ in range(_PRUNING_ROUNDS):
-        repeated = _written(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key"))
-        meeting = _written(keyed.join(broadcast_up_to(repeated, _BROADCAST_ROWS), "key"))
-        enough = meeting.groupBy("node").agg(F.count(F.lit(1)).alias("keys")).join(least, "node").where("keys >= least")
-        keyed = meeting.join(enough.select("node").distinct(), "node", "left_semi").select("node", "key")
-    candidates = keyed.join(hubs(keyed), "key").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    candidates = meeting_sets(first.select("id", "rare", "lower", "upper"))
     clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("id"), F.col("component").alias("cluster"))
     sizes = filled.select("id", "n_shingles").distinct().join(clusters, "id").checkpoint()
     totals = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("grams"))

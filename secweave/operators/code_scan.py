@@ -383,6 +383,46 @@ def priority_trend(counts: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
+def is_judged() -> Column:
+    """Whether an auditor decided on an issue: it is suppressed or has an analysis."""
+    return F.col("suppressed") | F.coalesce(F.col("analysis") != "", F.lit(False))
+
+
+def noisy_rules(merged: DataFrame) -> DataFrame:
+    """Per rule over all archives: issues, how many auditors reviewed and rejected, and high ones still open.
+
+    Issues replaced by a removed record and those without a rule are left out.
+    """
+    rejected = is_nai() | F.col("suppressed")
+    counts = merged.where(~F.col("removed") & F.col("rule_id").isNotNull()).groupBy("rule_id").agg(
+        F.min("category").alias("category"), F.count(F.lit(1)).alias("issues"), F.count_distinct("archive_id").alias("archives"),
+        F.count_if(is_judged()).alias("reviewed"), F.count_if(rejected).alias("rejected"),
+        F.count_if(active() & F.col("priority").isin("Critical", "High")).alias("high_open"),
+    )
+    share = F.when(F.col("reviewed") > 0, 100.0 * F.col("rejected") / F.col("reviewed"))
+    return counts.select("rule_id", "category", "issues", "archives", "reviewed", "rejected", share.alias("rejected_pct"), "high_open")
+
+
+def audit_carryover(issues: DataFrame) -> DataFrame:
+    """Per upload and issue, the auditors' decision that holds: the upload's own or the latest earlier one.
+
+    ``issues`` has one row per ``project``, ``archive_id`` (with its ``uploaded_at``) and ``issue_id``, an id that
+    names the same issue in all uploads of the project.  Decisions outlast uploads that lack the issue.  The window
+    orders one row per upload of an issue.
+    """
+    uploads = Window.partitionBy("project", "issue_id").orderBy("uploaded_at", "archive_id")
+    decision = F.last(F.when(is_judged(), F.struct("archive_id", "analysis", "suppressed")), ignorenulls=True)
+    decided = issues.select(
+        "archive_id", "issue_id", is_judged().alias("own"), (F.row_number().over(uploads) == 1).alias("is_new"),
+        decision.over(uploads.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("d"),
+    )
+    origin = F.when(F.col("own"), "own").when(F.col("d").isNotNull(), "carried").otherwise("none")
+    return decided.select(
+        "archive_id", "issue_id", origin.alias("origin"), F.col("d.analysis").alias("analysis"),
+        F.coalesce("d.suppressed", F.lit(False)).alias("suppressed"), F.col("d.archive_id").alias("decided_in"), "is_new",
+    )
+
+
 def code_scan_summary(projects: DataFrame, merged: DataFrame) -> DataFrame:
     archives = projects.select("archive_id")
     return (

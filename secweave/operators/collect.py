@@ -142,6 +142,19 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -
     )
 
 
+def running_total(df: DataFrame, position: str, value: str, name: str, width: int = 4096) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each row's ``position``, a number from 1 without gaps.
+
+    Sums run inside slices of ``width`` positions; the total before each slice comes from a table with one row
+    per slice.
+    """
+    sliced = df.withColumn("_part", F.floor(F.col(position) / F.lit(width)))
+    totals = sliced.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = totals.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    inside = F.sum(value).over(Window.partitionBy("_part").orderBy(position))
+    return sliced.join(before, "_part").withColumn(name, F.col("_before") + inside).drop("_part", "_before")
+
+
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Number rows 1..n within each key in ``order``, without sorting a whole key in one task.
 

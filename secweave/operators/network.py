@@ -138,9 +138,13 @@ def network_scan_report(enriched: DataFrame) -> DataFrame:
 
 
 def network_rollup(findings: DataFrame, scored_defs: DataFrame) -> DataFrame:
-    """One row per test id across all exports: its definition (lowest defining export) and reach."""
+    """One row per defined test id across all exports: title, highest score and reach.
+
+    The title comes from the lowest export that defines the test.  A test may be found in one export and defined
+    in another; tests without any definition drop.
+    """
     one_def = scored_defs.groupBy("test_id").agg(
-        F.min_by(F.struct("title", "score", "severity"), "export_id").alias("_d")
+        F.min_by(F.struct("title"), "export_id")["title"].alias("title"), F.max("score").alias("score")
     )
     reach = (
         findings.select("test_id", "address", "endpoint", "export_id").distinct()
@@ -152,7 +156,7 @@ def network_rollup(findings: DataFrame, scored_defs: DataFrame) -> DataFrame:
         )
     )
     return reach.join(one_def, "test_id").select(
-        "test_id", "_d.title", "_d.score", "_d.severity", "assets", "endpoints", "exports"
+        "test_id", "title", "score", severity_band("score").alias("severity"), "assets", "endpoints", "exports"
     )
 
 
@@ -197,3 +201,22 @@ def policy_report(rules: DataFrame, results: DataFrame) -> DataFrame:
     return rules.join(results.select("export_id", "rule_id", "result"), ["export_id", "rule_id"]).select(
         "export_id", "rule_id", "title", "description", "rationale", "solution", "result"
     )
+
+
+def policy_scorecard(sections: DataFrame, section_rules: DataFrame, results: DataFrame) -> DataFrame:
+    """Per section of each policy export, subsections included: its rules and how their results turned out.
+
+    Results are counted per rule first, so a rule's results meet its sections once, however many there are.
+    Results of rules that the benchmark does not hold count nowhere.
+    """
+    outcomes = ["passed", "failed", "other"]
+    outcome = F.when(F.col("result") == "pass", "passed").when(F.col("result") == "fail", "failed").otherwise("other")
+    per_rule = results.withColumn("_o", outcome).groupBy("export_id", "rule_id").agg(*[F.count_if(F.col("_o") == o).alias(o) for o in outcomes])
+    per_section = section_rules.join(per_rule, ["export_id", "rule_id"], "left").groupBy("export_id", "section").agg(
+        F.count(F.lit(1)).alias("rules"), *[F.sum(o).alias(o) for o in outcomes]
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rules", *outcomes)]
+    decided = F.col("passed") + F.col("failed")
+    return sections.join(per_section, ["export_id", "section"], "left").select(
+        "export_id", "section", "depth", "group_id", "title", *counts
+    ).withColumn("pass_pct", F.when(decided > 0, 100.0 * F.col("passed") / decided))

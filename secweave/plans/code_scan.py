@@ -89,6 +89,11 @@ def code_scan_trend(spark: SparkSession, base: str) -> DataFrame:
     return ops.priority_trend(priority_counts(spark, base), read_table(spark, base, "code_archives"))
 
 
+def noisy_code_rules(spark: SparkSession, base: str) -> DataFrame:
+    """How often auditors rejected each rule's issues and what hiding the rule would lose, to cut false alarms."""
+    return ops.noisy_rules(merged_issues(spark, base))
+
+
 def code_scan_report(spark: SparkSession, base: str) -> DataFrame:
     records = archive_records(spark, base)
     return ops.code_scan_summary(ops.code_projects(records), ops.merged_issues(records))

@@ -164,3 +164,18 @@ def asset_register(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "scan_rows"), _exports(spark, base), xml.nodes(records), tests, ops.score_definitions(xml.vuln_defs(records)),
         resolve_hosts(read_table(spark, base, "host_inventory"), read_table(spark, base, "dns_records")),
     )
+
+
+def service_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Every network service that either scanner reached, to review what is open and from where."""
+    records = network_records(spark, base)
+    return assets.service_inventory(
+        read_table(spark, base, "scan_rows"), _exports(spark, base), xml.endpoints(records), xml.service_tests(records),
+        ops.score_definitions(xml.vuln_defs(records)),
+    )
+
+
+def policy_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Passed and failed rules per section of each policy export, to show where a system misses its policy."""
+    records = policy_records(spark, base)
+    return ops.policy_scorecard(xml.policy_sections(records), xml.section_rules(records), xml.policy_results(records))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from secweave.session import scratch_path
+from secweave.streaming.cloud_state import read_cloud_posture, start_cloud_posture
 from secweave.streaming.cpu_stream import start_cpu_stream
 from secweave.streaming.scan_ingest import read_findings, start_scan_ingest
 
@@ -26,3 +27,11 @@ def cpu_utilization_stream(spark: SparkSession, base: str) -> DataFrame:
     table, checkpoint = os.path.join(run, "utilization"), os.path.join(run, "checkpoint")
     start_cpu_stream(spark, base, table, checkpoint, file_glob="cpu_lines.parquet").awaitTermination()
     return spark.read.parquet(table)
+
+
+def live_cloud_posture(spark: SparkSession, base: str) -> DataFrame:
+    """State of every cloud resource under every rule, kept current by the stream of collections."""
+    run = scratch_path(spark, "cloud-posture")
+    table, checkpoint = os.path.join(run, "states"), os.path.join(run, "checkpoint")
+    start_cloud_posture(spark, base, table, checkpoint, file_glob="cloud_collections.parquet").awaitTermination()
+    return read_cloud_posture(spark, table)

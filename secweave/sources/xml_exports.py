@@ -149,6 +149,7 @@ POLICY_RECORD = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("rule_id", T.StringType()),
         T.StructField("in_group", T.BooleanType()),
+        T.StructField("sections", T.ArrayType(T.IntegerType())),
         T.StructField("title", T.StringType()),
         T.StructField("description", T.ArrayType(T.StringType())),
         T.StructField("rationale", T.ArrayType(T.StringType())),
@@ -190,6 +191,16 @@ def network_records(export_id: int, body: str | None) -> Iterator[dict]:
                 yield test_record("host_test", node, test, {})
         for endpoints in children(node, "endpoints"):
             for endpoint in children(endpoints, "endpoint"):
+                offered = [service for services in children(endpoint, "services") for service in children(services, "service")]
+                for name in dict.fromkeys(service.get("name") for service in offered) or [None]:
+                    yield {
+                        "kind": "endpoint",
+                        "export_id": export_id,
+                        "address": node.get("address"),
+                        "port": endpoint.get("port"),
+                        "protocol": endpoint.get("protocol"),
+                        "service": name,
+                    }
                 for services in children(endpoint, "services"):
                     for service in children(services, "service"):
                         for tests in children(service, "tests"):
@@ -235,23 +246,33 @@ def network_records(export_id: int, body: str | None) -> Iterator[dict]:
 
 
 def policy_records(export_id: int, body: str | None) -> Iterator[dict]:
-    """Rules (at any depth) and rule results of one policy export."""
+    """Sections, rules (at any depth) and rule results of one policy export.
+
+    Section 0 is the whole document, the others are its groups, numbered in document order.  ``sections`` of a
+    section or rule lists those it lies in, outermost first, a section itself included.
+    """
     root, error = parse_document(body)
     if root is None:
         yield {"kind": "error", "export_id": export_id, "error": error}
         return
-    seq = 0
-    ahead = [(root, False)]
+    seq, sections = 0, 1
+    yield {"kind": "section", "export_id": export_id, "sections": [0]}
+    ahead = [(root, [0])]
     while ahead:
-        e, in_group = ahead.pop()
+        e, inside = ahead.pop()
         name = local(e.tag)
-        if name == "Rule":
+        if name == "Group":
+            inside = [*inside, sections]
+            sections += 1
+            yield {"kind": "section", "export_id": export_id, "sections": inside, "rule_id": e.get("id"), "title": plain_text(child(e, "title"))}
+        elif name == "Rule":
             yield {
                 "kind": "rule",
                 "export_id": export_id,
                 "seq": seq,
                 "rule_id": e.get("id"),
-                "in_group": in_group,
+                "in_group": len(inside) > 1,
+                "sections": inside,
                 "title": plain_text(child(e, "title")),
                 "description": markup_parts(child(e, "description")),
                 "rationale": markup_parts(child(e, "rationale")),
@@ -269,7 +290,7 @@ def policy_records(export_id: int, body: str | None) -> Iterator[dict]:
                 }
                 seq += 1
             continue
-        ahead.extend((c, in_group or name == "Group") for c in reversed(e))
+        ahead.extend((c, inside) for c in reversed(e))
 
 
 def _records_in_arrow(parser: Callable[[int, str | None], Iterator[dict]], schema: T.StructType):
@@ -318,6 +339,11 @@ def nodes(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "node").select("export_id", "address")
 
 
+def endpoints(records: DataFrame) -> DataFrame:
+    """Ports of scanned addresses, one row per service name; a port without services has one row without a name."""
+    return records.where(F.col("kind") == "endpoint").select("export_id", "address", F.col("port").try_cast("int").alias("port"), "protocol", "service")
+
+
 def host_tests(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "host_test").select(
         "export_id", "seq", "address", "hostnames", "test_id", "scan_id", "status", clean_text("evidence").alias("evidence")
@@ -358,6 +384,19 @@ def policy_results(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == "result").select("export_id", "seq", "rule_id", "result")
 
 
+def policy_sections(records: DataFrame) -> DataFrame:
+    """Groups of each benchmark, numbered in document order, and the whole document as section 0."""
+    return records.where(F.col("kind") == "section").select(
+        "export_id", F.element_at("sections", -1).alias("section"), (F.size("sections") - 1).alias("depth"), F.col("rule_id").alias("group_id"), "title"
+    )
+
+
+def section_rules(records: DataFrame) -> DataFrame:
+    """Ids of the rules inside each section, at any depth, once each."""
+    rules = records.where((F.col("kind") == "rule") & F.col("rule_id").isNotNull())
+    return rules.select("export_id", F.explode("sections").alias("section"), "rule_id").distinct()
+
+
 def grouped_policy_rules(records: DataFrame) -> DataFrame:
     """Rules that sit inside a ``Group`` element, as the compliance report binds them."""
     return records.where((F.col("kind") == "rule") & F.col("in_group")).select(

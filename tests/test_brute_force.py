@@ -159,9 +159,11 @@ def test_network_rollup_and_definition_coverage_match_python(spark, data_dir):
     rows = [r.asDict() for r in network_findings(spark, base).collect()]
     scored = network.score_definitions(xml_exports.vuln_defs(network_records(spark, base))).collect()
     defs = {}
-    for d in scored:
-        if d.test_id not in defs or d.export_id < defs[d.test_id][0]:
-            defs[d.test_id] = (d.export_id, d.title, d.score, d.severity)
+    for d in sorted(scored, key=lambda d: d.export_id):
+        title, worst = defs.get(d.test_id, (d.title, (None, None)))
+        if d.score is not None and (worst[0] is None or d.score > worst[0]):
+            worst = d.score, d.severity
+        defs[d.test_id] = title, worst
     reach = defaultdict(lambda: (set(), set(), set()))
     for r in rows:
         a, e, x = reach[r["test_id"]]
@@ -170,7 +172,7 @@ def test_network_rollup_and_definition_coverage_match_python(spark, data_dir):
         if r["endpoint"] is not None:
             e.add(r["endpoint"])
         x.add(r["export_id"])
-    want = {t: (defs[t][1], defs[t][2], defs[t][3], len(a), len(e), len(x))
+    want = {t: (defs[t][0], *defs[t][1], len(a), len(e), len(x))
             for t, (a, e, x) in reach.items() if t in defs}
     got = {r.test_id: (r.title, r.score, r.severity, r.assets, r.endpoints, r.exports)
            for r in network_rollup(spark, base).collect()}

@@ -236,7 +236,9 @@ def detect_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         )
 
     found = F.col("_f.detections")
-    labels = F.array_sort(F.array_union("_f.base_labels", F.coalesce(F.transform(found, lambda d: d["label"]), F.array().cast("array<string>"))))
+    named = F.array_union("_f.base_labels", F.coalesce(F.transform(found, lambda d: d["label"]), F.array().cast("array<string>")))
+    # "All rights reserved" also heads the notices of open licenses; it decides only where no license is granted.
+    labels = F.array_sort(F.when(F.size(named) > 1, F.array_remove(named, "proprietary")).otherwise(named))
     best = F.coalesce(F.array_max(F.transform(found, lambda d: d["priority"])), F.lit(0))
     words = F.regexp_count(body, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
     return (

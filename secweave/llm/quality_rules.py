@@ -80,7 +80,7 @@ def measure(docs: DataFrame, text: str = "text", window: int = 5) -> DataFrame:
         return F.struct(
             n.cast("long").alias("n_words"),
             let(hashes, lambda h: _covered(h, window)).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).alias("stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("stop_words"),
         )
 
     def of_lines(lines: Column) -> Column:

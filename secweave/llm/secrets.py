@@ -7,6 +7,7 @@ common identifiers.  Names, paths and repeated values shrink; keys and passwords
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -76,14 +77,30 @@ def _added(text: str, start: int, end: int) -> float:
     return sum(novelty(text[a:b], text[max(0, a - _CONTEXT) : a] + text[b : b + _CONTEXT]) for a, b in zip(cuts, cuts[1:])) / count
 
 
-def _outside(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The parts of a span that no known span covers."""
-    parts = []
-    for s, e in sorted(k for k in known if k[0] < end and start < k[1]):
-        if s > start:
-            parts.append((start, s))
-        start = max(start, e)
-    return parts + [(start, end)] if start < end else parts
+class _Covered:
+    """Parts of a text that known spans cover, without overlaps and in order."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+    def add(self, start: int, end: int) -> list[tuple[int, int]]:
+        """Cover a span; returns its parts that were not covered before."""
+        first, last = bisect_right(self.ends, start), bisect_left(self.starts, end)
+        edges = [start, *(e for k in range(first, last) for e in (self.starts[k], self.ends[k])), end]
+        parts = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if a < b]
+        if parts:
+            self.starts[first:last], self.ends[first:last] = [min([start, *self.starts[first:last]])], [max([end, *self.ends[first:last]])]
+        return parts
 
 
 def _further_parts(text: str, start: int, end: int, threshold: float) -> list[tuple[int, int]]:
@@ -117,12 +134,10 @@ def find_secrets(text: str | None, threshold: float = 0.85) -> list[tuple[str, i
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = sorted((s, e) for _, s, e in spans)
+    known = _Covered([(s, e) for _, s, e in spans])
 
     def report(start: int, end: int) -> None:
-        for part in _outside(start, end, known):
-            spans.append(("novel", *part))
-            known.append(part)
+        spans.extend(("novel", *part) for part in known.add(start, end))
 
     if "PRIVATE KEY" in text:
         for m in _BLOCK.finditer(text):
@@ -138,7 +153,7 @@ def find_secrets(text: str | None, threshold: float = 0.85) -> list[tuple[str, i
         for at in _RUN_START.finditer(text, word.end(), word.end() + _REACH + 1):
             m = None if at.start() in tried else _CANDIDATE.match(text, at.start())
             tried.add(at.start())
-            if not m or any(s < m.end() and m.start() < e for s, e in known):
+            if not m or known.meets(*m.span()):
                 continue
             if _added(text, *m.span()) >= threshold:
                 report(*m.span())

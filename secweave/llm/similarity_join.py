@@ -6,6 +6,8 @@
 3. Each cluster's sets, in blocks of bounded size, are stored as a prefix tree.  One walk over the tree
    carries the overlap with every other set, computed once for all sets below a node; a set is left as
    soon as the rest of it is too short for any partner.
+4. A cluster of several blocks is linked inside its blocks first, then by some sets of every group found.
+   Only groups that are still apart then meet in pairs of blocks, so many copies of one text stay cheap.
 
 The order only steers how many candidates there are: whatever it is, no similar pair is missed.
 """
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.llm.arrow import annotate
@@ -28,6 +30,8 @@ from secweave.llm.words import chunks, mix, split_words
 from secweave.session import checkpoint_dir
 
 _WORD_BITS, _GRAM_BITS = 16, 22
+#: Sets by which a group found in one block is offered to those of other blocks, at most.
+_SPEAKERS = 16
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
 BLOCK_SETS, BLOCK_GRAMS = 1024, 3 << 17
 _BROADCAST_ROWS = 2_000_000
@@ -225,6 +229,71 @@ def _with_small_batches(links: DataFrame) -> DataFrame:
         conf.set(setting, before)
 
 
+def _block_count(chosen: Column | None = None) -> Column:
+    """Blocks for all rows of a group, or for those that are ``chosen``."""
+    of = lambda value: value if chosen is None else F.when(chosen, value)
+    return F.greatest(F.ceil(F.count(of(F.lit(1))) / BLOCK_SETS), F.ceil(F.coalesce(F.sum(of(F.col("n_shingles"))), F.lit(0)) / BLOCK_GRAMS)).cast("int")
+
+
+def _in_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _place(*parts: Column) -> Column:
+    return F.concat_ws(":", *[p.cast("string") for p in parts])
+
+
+def _link_placed(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between the sets of each block, from rows (id, block) and the texts (id, text)."""
+    wanted = placed.groupBy("id").agg(F.collect_list("block").alias("blocks")).checkpoint()
+    texts = docs.join(broadcast_up_to(wanted, _BROADCAST_ROWS), "id")
+    sets = annotate(texts, "text", "grams array<bigint>", lambda column: [_lists(*_sets(column, n)[:2])], ("text",))
+    return _with_small_batches(_join_blocks(sets.select("id", "grams", F.explode("blocks").alias("block")), percent))
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``group``, the smallest id that links lead to."""
+    joined = connected_components(links)
+    return sets.join(joined, sets["id"] == joined["node"], "left").select(*sets.columns, F.coalesce("component", "id").alias("group"))
+
+
+def places_of_open_groups(grouped: DataFrame) -> DataFrame:
+    """Rows (id, block) that bring all sets of different groups of a cluster together, from (id, cluster, n_shingles, group).
+
+    Sets of the largest group meet those outside it, not each other: with few others, each has few places.
+    """
+    counted = grouped.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("sets"))
+    main = counted.groupBy("cluster").agg(F.max(F.struct("sets", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups"))
+    apart = grouped.join(main.where("groups > 1"), "cluster").withColumn("in_main", F.col("group") == F.col("main"))
+    totals = apart.groupBy("cluster").agg(_block_count(F.col("in_main")).alias("mains"), _block_count(~F.col("in_main")).alias("others"))
+    own = _in_block(F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("others")))
+    up_to = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    across = F.when(F.col("in_main"), F.transform(up_to("others"), lambda k: _place(F.col("cluster"), F.lit("main"), F.col("own"), k))).otherwise(
+        F.transform(up_to("mains"), lambda k: _place(F.col("cluster"), F.lit("main"), k, F.col("own")))
+    )
+    # If one block holds all others, they already meet beside each block of the largest group.
+    among = F.when(~F.col("in_main") & (F.col("others") > 1), F.transform(
+        up_to("others"), lambda k: _place(F.col("cluster"), F.lit("other"), F.least(k, F.col("own")), F.greatest(k, F.col("own")))
+    )).otherwise(F.array().cast("array<string>"))
+    return apart.join(totals, "cluster").withColumn("own", own).select("id", F.explode(F.concat(across, among)).alias("block"))
+
+
+def _cluster_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that join all similar sets of every cluster, from rows (id, cluster, n_shingles) and the texts."""
+    blocks = sets.groupBy("cluster").agg(_block_count().alias("blocks"))
+    placed = sets.join(blocks, "cluster")
+    links = _link_placed(docs, placed.select("id", _place(F.col("cluster"), _in_block(F.col("blocks"))).alias("block")), n, percent)
+    large = placed.where("blocks > 1").drop("blocks").checkpoint()
+    if large.isEmpty():
+        return links
+    share = F.pmod(F.xxhash64("id", F.lit("speaker")), F.lit(_SPEAKERS))
+    speakers = _grouped(large, links).groupBy("cluster", "group", share.alias("_s")).agg(F.min(F.struct("id", "n_shingles")).alias("_r")).select("cluster", "_r.*")
+    blocks = speakers.groupBy("cluster").agg(_block_count().alias("blocks"))
+    places = speakers.join(blocks, "cluster").select("id", _place(F.col("cluster"), _in_block(F.col("blocks"))).alias("block"))
+    links = links.union(_link_placed(docs, places, n, percent))
+    return links.union(_link_placed(docs, places_of_open_groups(_grouped(large, links).checkpoint()), n, percent))
+
+
 def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -241,24 +310,13 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
 
     # Rows of ``filled`` hold all rare n-grams of a text: they stay in place as long as the ids can be broadcast.
     first = filled.join(broadcast_up_to(members.where("id = class").select("id"), _BROADCAST_ROWS), "id", "left_semi")
-    candidates = meeting_sets(first.select("id", "rare", "lower", "upper"))
-    clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("id"), F.col("component").alias("cluster"))
-    sizes = filled.select("id", "n_shingles").distinct().join(clusters, "id").checkpoint()
-    totals = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("grams"))
-    blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("grams") / BLOCK_GRAMS)).cast("int")
-    wanted = (
-        sizes.join(totals.select("cluster", blocks.alias("blocks")), "cluster")
-        .groupBy("id").agg(F.collect_list(F.struct("cluster", "blocks")).alias("clusters")).checkpoint()
-    )
-    texts = docs.join(broadcast_up_to(wanted, _BROADCAST_ROWS), "id")
-    sets = annotate(texts, "text", "grams array<bigint>", lambda column: [_lists(*_sets(column, n)[:2])], ("text",))
-    sets = sets.select("id", "grams", F.explode("clusters").alias("_c")).select("id", "grams", "_c.*")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own), F.greatest(k, own))))
-    paired = sets.select("id", "grams", "cluster", pair.alias("_pair")).select(
-        "id", "grams", F.concat_ws(":", "cluster", F.col("_pair").cast("string")).alias("block")
-    )
-    links = _with_small_batches(_join_blocks(paired, percent))
+    # Sets meet under hashes of their ids, which leave room for the level; equal hashes only add candidates.
+    short = F.shiftright(F.xxhash64("id"), 2)
+    candidates = meeting_sets(first.select(short.alias("id"), "rare", "lower", "upper"))
+    clusters = connected_components(candidates).select(F.shiftright("node", 1).alias("_short"), F.col("component").alias("cluster"))
+    classes = members.where("id = class").select("id")
+    sizes = filled.select("id", "n_shingles").join(classes, "id", "left_semi").distinct().withColumn("_short", short)
+    links = _cluster_links(docs, sizes.join(clusters, "_short").drop("_short").checkpoint(), n, percent)
     joined = connected_components(links)
     found = members.join(joined, members["class"] == joined["node"], "left").select("id", F.coalesce("component", "class").alias("component_id"))
     return (

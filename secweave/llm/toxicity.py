@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from secweave.llm.arrow import adam, annotate, segments
-from secweave.llm.words import chunks, mix, split_words, text_bytes
+from secweave.llm.words import chunks, split_words, text_bytes
 
 _BYTES = np.arange(256)
 _LETTERS = ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
@@ -65,13 +65,14 @@ def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 6.0, min_
         done, told = done + len(part), told + len(rows)
     features, sentences, owner, before = (np.concatenate(x) for x in (features, sentences, owner, before))
     # Words that toxic texts hold far more often than chance would have it.  Behind the same word a word counts
-    # once, however many copies of its text there are, else every word of a text with many copies would be telling.
+    # once, however many copies of its text there are, else every word of a text with many copies would be telling;
+    # that place is toxic by the share of toxic texts among those that hold it.
     marked = y[owner[sentences]]
-    context = mix(before + features.astype(np.uint64)) * np.uint64(2) + marked
-    new = np.unique(context, return_index=True)[1]
+    _, new, place = np.unique(before + features.astype(np.uint64), return_index=True, return_inverse=True)
+    share = np.bincount(place, marked) / np.bincount(place)
     texts = np.bincount(features[new], minlength=1 << _BITS)
-    toxic = np.bincount(features[new][marked[new]], minlength=1 << _BITS)
-    expected = texts * marked[new].mean()
+    toxic = np.bincount(features[new], share, 1 << _BITS)
+    expected = texts * share.mean()
     known = (toxic >= min_places) & (toxic - expected > evidence * np.sqrt(expected + 1))
     ids = np.cumsum(known) - 1
     used = known[features]

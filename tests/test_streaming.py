@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from secweave.operators import telemetry
+from secweave.plans import streams
 from secweave.streaming.cpu_stream import start_cpu_stream
 from secweave.streaming.scan_ingest import finding_updates, read_findings, start_scan_ingest
 
@@ -92,3 +93,17 @@ def test_scan_ingest_replayed_batch_adds_an_attempt_without_changing_results(spa
     assert len([a for a in attempts if a.startswith("attempt=")]) == 2
     after_rows = sorted(map(tuple, read_findings(spark, table).collect()), key=repr)
     assert after_rows == before_rows
+
+
+def _landed_in_parts(spark, tmp_path, name, rows, schema):
+    """A made-up table as a folder of several files."""
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_cpu_stream_reads_a_table_of_several_files(spark, tmp_path):
+    lines = [f"cpu {10 * i} 0 0 {30 * i} 0 0 0 0 0 0 cpu0 {i} 0 0 {i} 0 0 0 0 0 0" for i in range(3)]
+    rows = [(1, "h", 5 + i, line) for i, line in enumerate(lines)]
+    base = _landed_in_parts(spark, tmp_path, "cpu_lines", rows, "capture_id long, host string, line_no long, line string")
+    got = sorted((r.label, r.line_no, r.idle, r.used) for r in streams.cpu_utilization_stream(spark, base).collect())
+    assert got == [("cpu", 6, 30, 10), ("cpu", 7, 30, 10), ("cpu0", 6, 1, 1), ("cpu0", 7, 1, 1)]

@@ -39,5 +39,5 @@ def live_cloud_posture(spark: SparkSession, base: str) -> DataFrame:
     """State of every cloud resource under every rule, kept current by the stream of collections."""
     run = scratch_path(spark, "cloud-posture")
     table, checkpoint = os.path.join(run, "states"), os.path.join(run, "checkpoint")
-    start_cloud_posture(spark, base, table, checkpoint, file_glob="cloud_collections.parquet").awaitTermination()
+    start_cloud_posture(spark, _landed(base, "cloud_collections"), table, checkpoint).awaitTermination()
     return read_cloud_posture(spark, table)

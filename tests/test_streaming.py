@@ -1,11 +1,13 @@
 """Streams replayed in pieces, stopped and restarted, end where the batch plans end."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from secweave.operators import telemetry
 from secweave.plans import streams
+from secweave.streaming.cloud_state import COLLECTION_SCHEMA
 from secweave.streaming.cpu_stream import start_cpu_stream
 from secweave.streaming.scan_ingest import finding_updates, read_findings, start_scan_ingest
 
@@ -107,3 +109,11 @@ def test_cpu_stream_reads_a_table_of_several_files(spark, tmp_path):
     base = _landed_in_parts(spark, tmp_path, "cpu_lines", rows, "capture_id long, host string, line_no long, line string")
     got = sorted((r.label, r.line_no, r.idle, r.used) for r in streams.cpu_utilization_stream(spark, base).collect())
     assert got == [("cpu", 6, 30, 10), ("cpu", 7, 30, 10), ("cpu0", 6, 1, 1), ("cpu0", 7, 1, 1)]
+
+
+def test_cloud_posture_reads_a_table_of_several_files(spark, tmp_path):
+    day = lambda n: dt.datetime(2024, 1, n)
+    rows = [("a", day(n), "rule", "eu", resource, status) for n, resource, status in [(1, "x", "PASS"), (2, "x", "FAIL"), (3, "x", "FAIL"), (2, "y", "PASS")]]
+    base = _landed_in_parts(spark, tmp_path, "cloud_collections", rows, COLLECTION_SCHEMA)
+    got = sorted((r.resource, r.state, r.failing_since, r.present) for r in streams.live_cloud_posture(spark, base).collect())
+    assert got == [("x", "FAIL", day(2), True), ("y", "PASS", None, False)]

@@ -23,7 +23,7 @@ def scan_ingest_incremental(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicated findings table maintained by the restartable scan-row stream."""
     run = scratch_path(spark, "scan-ingest")
     table, checkpoint = os.path.join(run, "findings"), os.path.join(run, "checkpoint")
-    start_scan_ingest(spark, base, table, checkpoint, file_glob="scan_rows.parquet").awaitTermination()
+    start_scan_ingest(spark, _landed(base, "scan_rows"), table, checkpoint).awaitTermination()
     return read_findings(spark, table)
 
 

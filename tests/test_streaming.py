@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from secweave.operators import telemetry
 from secweave.plans import streams
+from secweave.sources.scans import SCAN_ROW_SCHEMA
 from secweave.streaming.cloud_state import COLLECTION_SCHEMA
 from secweave.streaming.cpu_stream import start_cpu_stream
 from secweave.streaming.scan_ingest import finding_updates, read_findings, start_scan_ingest
@@ -117,3 +118,11 @@ def test_cloud_posture_reads_a_table_of_several_files(spark, tmp_path):
     base = _landed_in_parts(spark, tmp_path, "cloud_collections", rows, COLLECTION_SCHEMA)
     got = sorted((r.resource, r.state, r.failing_since, r.present) for r in streams.live_cloud_posture(spark, base).collect())
     assert got == [("x", "FAIL", day(2), True), ("y", "PASS", None, False)]
+
+
+def test_scan_ingest_reads_a_table_of_several_files(spark, tmp_path):
+    filled = {"plugin_name": "p", "port": 80, "protocol": "TCP"}
+    rows = [tuple({**filled, "scan_file": "f", "line_no": n, "ip_address": ip}.get(c) for c in SCAN_ROW_SCHEMA.names) for n, ip in enumerate(["h ", "h", "i"])]
+    base = _landed_in_parts(spark, tmp_path, "scan_rows", rows, SCAN_ROW_SCHEMA)
+    got = sorted((r.ip_address, r.protocol, r.first_line, r.seen_count) for r in streams.scan_ingest_incremental(spark, base).collect())
+    assert got == [("h", "tcp", 0, 2), ("i", "tcp", 2, 1)]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.llm.arrow import annotate
-from secweave.llm.columns import broadcast_up_to
+from secweave.llm.columns import broadcast_up_to, join_ids
 from secweave.llm.components import connected_components
 from secweave.llm.meeting_keys import meeting_sets
 from secweave.llm.words import chunks, mix, split_words
@@ -34,51 +34,58 @@ _WORD_BITS, _GRAM_BITS = 16, 22
 _SPEAKERS = 16
 #: Largest number of sets and n-grams in a block; a tree holds two blocks.
 BLOCK_SETS, BLOCK_GRAMS = 1024, 3 << 17
-_BROADCAST_ROWS = 2_000_000
+#: Ids are broadcast up to this many: each takes up to 200 bytes of the driver's memory.
+_BROADCAST_ROWS = 500_000
 
 
 @dataclass
 class Rarity:
-    """Counts that order n-grams: of hashed words, and of hashed n-grams that are common."""
+    """How often hashed words and n-grams occur, to order n-grams: 256 times the logarithm, 0 for n-grams that aren't common.
+
+    Every task gets both arrays, whose size is fixed.
+    """
 
     words: np.ndarray
-    common: np.ndarray
-    times: np.ndarray
+    grams: np.ndarray
 
     def order(self, grams: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort keys: how common an n-gram is known to be, then how common its words are."""
-        if not len(self.common):
-            return np.zeros(len(grams), np.int64), spread
-        bucket = (grams >> np.uint64(64 - _GRAM_BITS)).astype(np.int64)
-        at = np.minimum(np.searchsorted(self.common, bucket), len(self.common) - 1)
-        return np.where(self.common[at] == bucket, self.times[at], 0), spread
+        return self.grams[(grams >> np.uint64(64 - _GRAM_BITS)).astype(np.int64)], spread
 
 
 def measure_rarity(docs: DataFrame, text: str, n: int) -> Rarity:
-    """Count hashed words and n-grams of all texts; the tables' sizes are fixed, whatever the input."""
+    """Count hashed words and n-grams of all texts; the tables' sizes are fixed, whatever the input.
+
+    The n-grams' counts follow those of the words in one row of numbers, which reaches the driver packed in parts.
+    """
+    part = 1 << _WORD_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = np.zeros(1 << _WORD_BITS, np.int64), np.zeros(1 << _GRAM_BITS, np.int32)
         for batch in batches:
-            for part in chunks(batch, text):
-                found = split_words(part.column(text))
+            for some in chunks(batch, text):
+                found = split_words(some.column(text))
                 words += np.bincount((found.hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64), minlength=len(words))
                 np.add.at(grams, (found.shingles(n)[0] >> np.uint64(64 - _GRAM_BITS)).astype(np.int64), 1)
         often = np.flatnonzero(grams > max(4, 4 * grams.mean()))
         used = np.flatnonzero(words)
-        kind = np.concatenate([np.zeros(len(used), np.int32), np.ones(len(often), np.int32)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(kind), pa.array(np.concatenate([used, often])), pa.array(np.concatenate([words[used], grams[often]]).astype(np.int64))],
-            names=["kind", "bucket", "times"],
+            [pa.array(np.concatenate([used, part + often])), pa.array(np.concatenate([words[used], grams[often]]).astype(np.int64))],
+            names=["bucket", "times"],
         )
 
-    counted = docs.select(text).mapInArrow(run, "kind int, bucket bigint, times bigint")
-    table = counted.groupBy("kind", "bucket").agg(F.sum("times").alias("times")).toArrow()
-    kind, bucket, times = (table.column(c).to_numpy() for c in ("kind", "bucket", "times"))
-    words = np.ones(1 << _WORD_BITS)
-    words[bucket[kind == 0]] = times[kind == 0]
-    order = np.argsort(bucket[kind == 1])
-    return Rarity(np.log(words), bucket[kind == 1][order], times[kind == 1][order])
+    def pack(rows: pa.Table) -> pa.Table:
+        bucket, logs = rows["bucket"].to_numpy(), np.zeros(part, np.int16)
+        logs[bucket % part] = np.round(256 * np.log(rows["times"].to_numpy()))
+        return pa.table({"part": bucket[:1] // part, "logs": pa.array([logs.tobytes()], pa.binary())})
+
+    counted = docs.select(text).mapInArrow(run, "bucket bigint, times bigint")
+    totals = counted.groupBy("bucket").agg(F.sum("times").alias("times"))
+    logs = np.zeros(part + (1 << _GRAM_BITS), np.int16)
+    for row in totals.groupBy(F.floor(F.col("bucket") / part)).applyInArrow(pack, "part bigint, logs binary").collect():
+        at = row["part"] * part
+        logs[at : at + part] = np.frombuffer(row["logs"], np.int16)[: len(logs) - at]
+    return Rarity(logs[:part], logs[part:])
 
 
 def _sets(column: pa.Array, n: int, rarity: Rarity | None = None):
@@ -93,7 +100,7 @@ def _sets(column: pa.Array, n: int, rarity: Rarity | None = None):
     offsets = np.searchsorted(rows, np.arange(len(column) + 1))
     if rarity is None:
         return grams, offsets, None
-    spread = np.concatenate([[0], np.cumsum(rarity.words[(words.hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)])])
+    spread = np.concatenate([[0], np.cumsum(rarity.words[(words.hashes >> np.uint64(64 - _WORD_BITS)).astype(np.int64)] / 256)])
     last = np.minimum(first[order] + n, words.offsets[1:][rows])
     return grams, offsets, rarity.order(grams, np.floor(2 * (spread[last] - spread[first[order]])).astype(np.int64))
 
@@ -246,7 +253,7 @@ def _place(*parts: Column) -> Column:
 def _link_placed(docs: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the sets of each block, from rows (id, block) and the texts (id, text)."""
     wanted = placed.groupBy("id").agg(F.collect_list("block").alias("blocks")).checkpoint()
-    texts = docs.join(broadcast_up_to(wanted, _BROADCAST_ROWS), "id")
+    texts = join_ids(docs, wanted, "id", _BROADCAST_ROWS)
     sets = annotate(texts, "text", "grams array<bigint>", lambda column: [_lists(*_sets(column, n)[:2])], ("text",))
     return _with_small_batches(_join_blocks(sets.select("id", "grams", F.explode("blocks").alias("block")), percent))
 
@@ -308,8 +315,9 @@ def similar_texts(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "t
     classes = filled.groupBy("signature", "n_shingles").agg(F.min("id").alias("class"))
     members = filled.select("id", "signature", "n_shingles").join(classes, ["signature", "n_shingles"]).select("id", "class").distinct().checkpoint()
 
-    # Rows of ``filled`` hold all rare n-grams of a text: they stay in place as long as the ids can be broadcast.
-    first = filled.join(broadcast_up_to(members.where("id = class").select("id"), _BROADCAST_ROWS), "id", "left_semi")
+    # Rows of ``filled`` hold all rare n-grams of a text: they stay in place as long as the ids of mere copies can be broadcast.
+    copies = members.groupBy("id").agg(F.bool_or(F.col("id") == F.col("class")).alias("first")).where("not first").select("id")
+    first = filled.where("id is not null").join(broadcast_up_to(copies, _BROADCAST_ROWS), "id", "left_anti")
     # Sets meet under hashes of their ids, which leave room for the level; equal hashes only add candidates.
     short = F.shiftright(F.xxhash64("id"), 2)
     candidates = meeting_sets(first.select(short.alias("id"), "rare", "lower", "upper"))

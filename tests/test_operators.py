@@ -228,6 +228,14 @@ def test_priority_trend_differences_per_project(spark):
     assert got == {1: (1, None, None), 2: (2, -2, 0), 5: (3, -3, 7), 4: (4, 1, -8), 3: (1, None, None)}
 
 
+def test_merged_names_sort_only_to_drop_repeats(spark):
+    """The first place of each value is found by hashing, so no task sorts every value of every row."""
+    rows = [row("f", k, "p", f"h{k % 2}", 9 - k) for k in range(3)]
+    merged = scans.merge_by_name(scans.dedup_rows_with_family(scan_rows(spark, rows)))
+    assert [(r.ip_address, r.port, r.protocol, r.cve) for r in merged.collect()] == [("h0, h1", "7, 9, 8", "tcp", "")]
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("SortAggregate") == 2
+
+
 def test_plain_pages_read_as_the_parser_reads_them(monkeypatch):
     """Random tags, values and texts; pages of plain tags must not need the parser."""
     rng = random.Random(5)

@@ -11,6 +11,7 @@ import pytest
 from secweave.operators import assets, code_scan, history
 from secweave.plans.intake import load_uploads
 from secweave.sources.code_archives import archive_records, parse_code_archives
+from secweave.sources.headed_csv import read_headed
 from secweave.sources.scans import PLUGIN_EXPORT_COLUMNS, read_plugin_exports
 
 HEADERS = [header for header, _, _ in PLUGIN_EXPORT_COLUMNS]
@@ -120,3 +121,12 @@ def test_register_names_every_asset_once(spark):
         ("10.0.0.1", "B, b", 2, 2, 9.8, day(9)), ("10.0.0.2", "", 1, 0, None, day(1)),
         ("10.0.0.3", "", 0, 0, None, day(8)), ("10.0.0.4", "d", 0, 0, None, None),
     ]
+
+
+def test_records_of_exports_stay_in_place(spark, tmp_path):
+    """Finding the columns of each file must not shuffle the records."""
+    for name, text in {"a": "x,y\n1,2\n", "b": "y,x\n4,3\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    rows = read_headed(spark, str(tmp_path), [("x", "x"), ("y", "y")]).rows
+    assert sorted((r.x, r.y) for r in rows.collect()) == [("1", "2"), ("3", "4")]
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().sparkPlan().toString()

@@ -38,8 +38,8 @@ def annotate(
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, rows: int, usable: Column, key: str = "doc_id", text: str = "text", max_chars: int = 20_000
-) -> pa.Table:
-    """At most ``rows`` labelled texts, the same ones in every run, as an Arrow table (text, label).
+) -> DataFrame:
+    """At most ``rows`` labelled texts, the same ones in every run and in the same order (text, label).
 
     Rows are taken in the order of a hash of their key.  ``usable`` selects keys that may be learned from.
     Texts beyond ``max_chars`` are left out of the sample, so that its size is bounded.
@@ -47,7 +47,7 @@ def labelled_sample(
     keys = labels.where(usable & F.col(label).isNotNull()).select(key, F.col(label).cast("string").alias("label"))
     keys = keys.orderBy(F.xxhash64(key), key).limit(rows)
     found = docs.select(key, text).where(F.length(text).between(1, max_chars)).join(F.broadcast(keys), key)
-    return found.orderBy(key, text).select(F.col(text).alias("text"), "label").toArrow()
+    return found.orderBy(key, text).select(F.col(text).alias("text"), "label")
 
 
 def segments(starts: np.ndarray, values: np.ndarray) -> np.ndarray:

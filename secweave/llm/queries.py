@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document as its passages show it."""
     docs, labels = _table(spark, base, "documents").select("doc_id", "text"), _table(spark, base, "labels")
-    model = passage_quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_TEXTS // 2, _fold(5) != 0))
+    model = passage_quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_TEXTS // 2, _fold(5) != 0).toArrow())
     return _scored(passage_quality.score_quality(docs, model, keep_text=False), 0.3)
 
 
@@ -100,7 +100,7 @@ def language_labels(spark: SparkSession, base: str) -> DataFrame:
     """Language of every document, learned from the labelled documents outside the held-out fold."""
     docs = _table(spark, base, "documents")
     held_out = _fold(4) == 2
-    model = language.fit_languages(labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", 4_000, ~held_out))
+    model = language.fit_languages(labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", 4_000, ~held_out).toArrow())
     scored = language.identify_languages(docs.select("doc_id", "text"), model, keep_text=False)
     return scored.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

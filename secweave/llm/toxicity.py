@@ -8,14 +8,17 @@ of harm that no word shows counts once per document: a text does not turn toxic
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from secweave.llm.arrow import adam, annotate, segments
 from secweave.llm.words import chunks, split_words, text_bytes
+from secweave.session import materialize
 
 _BYTES = np.arange(256)
 _LETTERS = ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
@@ -44,43 +47,81 @@ class ToxicityModel:
     base: float
 
 
-def fit_toxicity(sample: pa.Table, steps: int = 150, evidence: float = 6.0, min_places: int = 4) -> ToxicityModel:
+def _marked(label: pa.Array) -> np.ndarray:
+    return label.to_numpy(zero_copy_only=False).astype(str) == "1"
+
+
+def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word behind each other word: how often texts hold the two, and how often toxic ones do."""
+    for part in (part for batch in batches for part in chunks(batch, "text")):
+        features, _, _, words = _sentences(part.column("text"))
+        before = np.roll(words.hashes, 1)
+        before[words.offsets[:-1][words.counts > 0]] = 0
+        toxic = _marked(part.column("label"))[words.rows]
+        places, new, place = np.unique(before + features.astype(np.uint64), return_index=True, return_inverse=True)
+        n = np.bincount(place, minlength=len(places))
+        columns = [places.view(np.int64), features[new], n, np.bincount(place, toxic, len(places)).astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["place", "feature", "n", "toxic"])
+
+
+def _telling_features(sample: DataFrame, evidence: float, min_places: int) -> np.ndarray:
+    """Which features toxic texts hold far more often than chance would have it.
+
+    Behind the same word a word counts once, however many copies of its text there are, else every word of a text with
+    many copies would be telling; that place is toxic by the share of toxic texts among those that hold it.
+    """
+    places = sample.mapInArrow(_word_places, "place long, feature long, n long, toxic long")
+    # Decimals add up to the same sum in any order.
+    share = (F.sum("toxic") / F.sum("n")).cast("decimal(13, 12)")
+    found = places.groupBy("place", "feature").agg(share.alias("share")).groupBy("feature").agg(
+        F.count("*").alias("texts"), F.round(F.sum("share"), 6).cast("double").alias("toxic")
+    ).toArrow()
+    feature, texts, toxic = (found.column(c).to_numpy() for c in ("feature", "texts", "toxic"))
+    expected = texts * (toxic.sum() / max(texts.sum(), 1))
+    return np.sort(feature[(toxic >= min_places) & (toxic - expected > evidence * np.sqrt(expected + 1))])
+
+
+def _telling_words(sample: DataFrame, known: np.ndarray) -> pa.Table:
+    """For each text its label and its words among the features ``known``, with the sentence each is in."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = np.full(1 << _BITS, -1, np.int32)
+        ids[known] = np.arange(len(known))
+        for part in (part for batch in batches for part in chunks(batch, "text")):
+            features, starts, _, words = _sentences(part.column("text"))
+            word = ids[features]
+            used = word >= 0
+            sentence = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(used)])[words.offsets], pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[used], pa.int32())) for x in (word, sentence)]
+            yield pa.RecordBatch.from_arrays([pa.array(_marked(part.column("label"))), *lists], names=["toxic", "words", "sentences"])
+
+    return sample.mapInArrow(find, "toxic boolean, words array<int>, sentences array<int>").toArrow().combine_chunks()
+
+
+def fit_toxicity(sample: DataFrame | pa.Table, steps: int = 150, evidence: float = 6.0, min_places: int = 4) -> ToxicityModel:
     """Fit on whole labelled texts (columns text, label "0"/"1").
 
     Only words that toxic texts hold in at least ``min_places`` different places, and ``evidence`` standard deviations
     more often than chance would have it, get a weight.  Without both labels the model scores
-    every text by the sample's base rate.
+    every text by the sample's base rate.  Texts are read by Spark's tasks; only the words with a weight come to the driver.
     """
-    sample = sample.combine_chunks()
-    y = sample.column("label").to_numpy(zero_copy_only=False).astype(str) == "1"
+    if isinstance(sample, pa.Table):
+        sample = SparkSession.active().createDataFrame(sample)
+    sample = materialize(sample)
+    known = _telling_features(sample, evidence, min_places)
+    found = _telling_words(sample, known)
+    y = found.column("toxic").to_numpy()
     if not len(y) or y.all() or not y.any():
         return ToxicityModel(np.zeros(1 << _BITS), 0.0, 20.0 if len(y) and y.all() else -20.0)
-    features, sentences, owner, before, done, told = [], [], [], [], 0, 0
-    for part in (part for batch in sample.to_batches() for part in chunks(batch, "text")):
-        found, starts, rows, words = _sentences(part.column("text"))
-        features.append(found.astype(np.int32))
-        sentences.append((told + np.repeat(np.arange(len(rows)), np.diff(starts))).astype(np.int32))
-        owner.append(done + rows)
-        before.append(np.roll(words.hashes, 1))
-        done, told = done + len(part), told + len(rows)
-    features, sentences, owner, before = (np.concatenate(x) for x in (features, sentences, owner, before))
-    # Words that toxic texts hold far more often than chance would have it.  Behind the same word a word counts
-    # once, however many copies of its text there are, else every word of a text with many copies would be telling;
-    # that place is toxic by the share of toxic texts among those that hold it.
-    marked = y[owner[sentences]]
-    _, new, place = np.unique(before + features.astype(np.uint64), return_index=True, return_inverse=True)
-    share = np.bincount(place, marked) / np.bincount(place)
-    texts = np.bincount(features[new], minlength=1 << _BITS)
-    toxic = np.bincount(features[new], share, 1 << _BITS)
-    expected = texts * share.mean()
-    known = (toxic >= min_places) & (toxic - expected > evidence * np.sqrt(expected + 1))
-    ids = np.cumsum(known) - 1
-    used = known[features]
-    telling, sentence = np.unique(sentences[used], return_inverse=True)
-    feature, owner = ids[features[used]], owner[telling]
+    words, sentences = (found.column(c).combine_chunks() for c in ("words", "sentences"))
+    feature, place = words.flatten().to_numpy(), sentences.flatten().to_numpy()
+    row = np.repeat(np.arange(len(y)), words.value_lengths().to_numpy())
+    telling, sentence = np.unique((row << 32) + place, return_inverse=True)
+    owner = telling >> 32
     order = np.searchsorted(owner, np.arange(len(y) + 1))
     balance = np.where(y, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    p = {"w": np.zeros(int(known.sum())), "b": np.array([-4.0]), "c": np.array([-4.0])}
+    p = {"w": np.zeros(len(known)), "b": np.array([-4.0]), "c": np.array([-4.0])}
 
     def gradients(step: int) -> dict[str, np.ndarray]:
         z = p["b"][0] + np.bincount(sentence, p["w"][feature], len(owner))

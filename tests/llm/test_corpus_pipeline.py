@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from secweave.llm import toxicity
+from secweave.llm import queries, toxicity
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -58,3 +60,22 @@ def test_a_long_clean_text_is_not_toxic(spark):
     docs = spark.createDataFrame([(1, long_text), (2, long_text + " so vile."), (3, toxic[0])], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert scores[1] < 0.5 < min(scores[2], scores[3])
+
+
+def test_training_texts_are_not_read_on_the_driver(spark, tmp_path):
+    # Made-up labels: every fourth text is toxic and holds the word "vile", each time behind another word.
+    docs = spark.range(2_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"),
+        F.expr("array_join(transform(sequence(1, 600), i -> concat('w', pmod(hash(i, id), 900))), ' ')").alias("words"),
+    )
+    text = F.concat("words", F.when(F.col("toxic") == 1, F.concat(F.lit(" n"), "doc_id", F.lit(" vile"))).otherwise(""))
+    docs.select("doc_id", text.alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    tracemalloc.start()
+    try:
+        model = queries.toxicity_model(spark, str(tmp_path))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (model.weights > 0).sum() == 1
+    assert peak < 20e6, "numbers of a million words take more"

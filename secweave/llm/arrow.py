@@ -47,7 +47,7 @@ def labelled_sample(
     keys = labels.where(usable & F.col(label).isNotNull()).select(key, F.col(label).cast("string").alias("label"))
     keys = keys.orderBy(F.xxhash64(key), key).limit(rows)
     found = docs.select(key, text).where(F.length(text).between(1, max_chars)).join(F.broadcast(keys), key)
-    return found.orderBy(key, text).select(F.col(text).alias("text"), "label")
+    return found.orderBy(key, F.xxhash64(text)).select(F.col(text).alias("text"), "label")
 
 
 def segments(starts: np.ndarray, values: np.ndarray) -> np.ndarray:
